@@ -98,3 +98,14 @@ def hour_sequence(start, end) -> Column:
     """The hours of ``[start, end)`` as an array literal, for ``explode``."""
     s, e = check_hourly_period(start, end)
     return F.sequence(ntz(s), ntz(e - HOUR), F.expr("INTERVAL 1 HOUR"))
+
+
+def as_event_time(ts: Column) -> Column:
+    """A wall-clock time as a ``TIMESTAMP`` that reads it as UTC.
+
+    Structured Streaming watermarks need that type.  The mapping ignores the
+    session time zone and keeps order and distances, so a watermark delay in
+    hours means the same number of wall-clock hours.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.timestamp_micros(micros)

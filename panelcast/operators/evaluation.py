@@ -39,10 +39,11 @@ def compare_forecasts(
     forecasts: Mapping[str, str | Column],
     baseline: str,
     actual: str = "demand",
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per named forecast with its pooled metrics and MAE gain over ``baseline``.
+    """One row per named forecast (per ``group``) with pooled metrics and MAE gain over ``baseline``.
 
-    All metrics come from a single aggregation; the one-row result is then
+    All metrics come from a single aggregation; each result row is then
     turned into one row per model.
     """
     if baseline not in forecasts:
@@ -50,7 +51,7 @@ def compare_forecasts(
     aggs = []
     for i, (_, col) in enumerate(forecasts.items()):
         aggs.extend(M.metric_columns(actual, col, prefix=f"m{i}_"))
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*group).agg(*aggs)
     per_model = F.array(
         *[
             F.struct(
@@ -65,8 +66,9 @@ def compare_forecasts(
         ]
     )
     b = list(forecasts).index(baseline)
-    rows = wide.select(F.col(f"m{b}_mae").alias("baseline_mae"), F.inline(per_model))
+    rows = wide.select(*group, F.col(f"m{b}_mae").alias("baseline_mae"), F.inline(per_model))
     return rows.select(
+        *group,
         "model",
         "mae",
         "rmse",
