@@ -11,6 +11,8 @@ JSON document.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -35,6 +37,7 @@ from panelcast.plans import common
 from panelcast.plans.common import DISPATCH_JOB, TRIPS_JOB, ForecastJob, materialize
 from panelcast.session import job_dir
 from panelcast.sources import store
+from panelcast.sources.tables import table_path
 
 PREDICTION_COLUMNS = ["bucket_ts", "series_id", "demand", "baseline_prediction", "model_prediction"]
 
@@ -153,109 +156,143 @@ def load_model(spark: SparkSession, path: str):
     return model, meta
 
 
-def store_artifacts(spark: SparkSession, bt: Backtest, out: str, job: ForecastJob = TRIPS_JOB) -> None:
-    """Save the model, the prediction table, the importance CSV and the metrics JSON under ``out``."""
-    save_model(spark, bt.model, f"{out}/model", job.cutoff, job.string_key)
-    store.publish(bt.predictions, f"{out}/predictions")
-    store.write_csv(bt.importance, f"{out}/feature_importance")
-    store.write_json(bt.metrics, f"{out}/metrics")
+def fingerprint(spark: SparkSession, data_dir: str, job: ForecastJob, cutoff: str, horizon_hours) -> str:
+    """Identifies a backtest by its input files, their row count and every setting."""
+    raw = spark.read.parquet(table_path(data_dir, job.table))
+    files = sorted(raw.inputFiles())
+    text = json.dumps(
+        {"files": files, "rows": raw.count(), "job": repr(job), "cutoff": cutoff, "horizon": horizon_hours},
+        sort_keys=True,
+    )
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
 
+@dataclass
+class StoredBacktest:
+    """A backtest's committed artifacts, read back from storage."""
 
-def trips_backtest(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB, store_to: str | None = None) -> Backtest:
-    bt = run_backtest(spark, common.features(spark, data_dir, job), job)
-    if store_to:
-        store_artifacts(spark, bt, store_to, job)
-    return bt
+    path: str
+    model_path: str
+    predictions: DataFrame
+    metrics: DataFrame
+    importance: DataFrame
+
+    def model(self):
+        return load_model(self.predictions.sparkSession, self.model_path)
+
+
+def backtest_stage(
+    spark: SparkSession,
+    data_dir: str,
+    job: ForecastJob = TRIPS_JOB,
+    cutoff: str | None = None,
+    horizon_hours: int | None = None,
+    features: DataFrame | None = None,
+) -> StoredBacktest:
+    """Fit and score once per input and settings; later calls read the stored artifacts.
+
+    The artifacts (model with input order and cutoff, prediction table,
+    importance CSV, metrics JSON) go to a folder named by the run's
+    fingerprint.  The metrics table is committed last, so its commit marks
+    the stage as complete: a run stopped earlier is redone, a finished one
+    is never refitted.
+    """
+    cutoff = cutoff or job.cutoff
+    if horizon_hours is not None:
+        end = dt.datetime.fromisoformat(job.rules.end)
+        if dt.datetime.fromisoformat(cutoff) + dt.timedelta(hours=horizon_hours) >= end:
+            horizon_hours = None
+    tag = fingerprint(spark, data_dir, job, cutoff, horizon_hours)
+    base = f"{job_dir(spark, 'backtest', data_dir)}/{tag}"
+    if store.latest_commit(spark, f"{base}/metrics_table", tag=tag) is None:
+        feats = features if features is not None else common.features(spark, data_dir, job)
+        bt = run_backtest(spark, feats, job, cutoff=cutoff, horizon_hours=horizon_hours)
+        save_model(spark, bt.model, f"{base}/model", cutoff, job.string_key)
+        store.publish(bt.predictions, f"{base}/predictions", tag=tag)
+        store.write_csv(bt.importance, f"{base}/feature_importance")
+        store.write_json(bt.metrics, f"{base}/metrics")
+        store.publish(bt.metrics, f"{base}/metrics_table", tag=tag)
+    return StoredBacktest(
+        path=base,
+        model_path=f"{base}/model",
+        predictions=store.read_latest(spark, f"{base}/predictions", tag=tag),
+        metrics=store.read_latest(spark, f"{base}/metrics_table", tag=tag),
+        importance=rank_features(store.read_csv(spark, f"{base}/feature_importance", IMPORTANCE_SCHEMA)),
+    )
 
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the boosted trees against the weekly baseline; return the metrics document."""
-    bt = trips_backtest(spark, data_dir, store_to=job_dir(spark, "holdout_backtest", data_dir))
-    return bt.metrics
+    return backtest_stage(spark, data_dir).metrics
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual demand, weekly baseline and clipped model forecast for every test cell."""
-    out = job_dir(spark, "backtest_predictions", data_dir)
-    bt = trips_backtest(spark, data_dir)
-    store.publish(bt.predictions, f"{out}/predictions")
-    return store.read_latest(spark, f"{out}/predictions")
+    return backtest_stage(spark, data_dir).predictions
 
 
 def backtest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model input's share of the fitted trees' splits, ranked; also written as CSV."""
-    out = job_dir(spark, "backtest_feature_importance", data_dir)
-    bt = trips_backtest(spark, data_dir)
-    store.write_csv(bt.importance, f"{out}/feature_importance")
-    return bt.importance
+    """Each model input's share of the fitted trees' splits, ranked descending (stored as CSV)."""
+    return backtest_stage(spark, data_dir).importance
 
 
 def importance_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the backtest's importance CSV back with declared types, ascending for a bar chart."""
-    out = job_dir(spark, "importance_csv_roundtrip", data_dir)
-    trips_backtest(spark, data_dir, store_to=out)
-    return rank_features(store.read_csv(spark, f"{out}/feature_importance", IMPORTANCE_SCHEMA), ascending=True)
+    bt = backtest_stage(spark, data_dir)
+    csv = store.read_csv(spark, f"{bt.path}/feature_importance", IMPORTANCE_SCHEMA)
+    return rank_features(csv, ascending=True)
 
 
 def gbt_worst_zones(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The k zones with the largest boosted-tree MAE in the holdout week."""
-    bt = trips_backtest(spark, data_dir)
-    errors = series_errors(bt.predictions, "model_prediction")
+    errors = series_errors(backtest_stage(spark, data_dir).predictions, "model_prediction")
     return worst_series(errors, k).select("rank", "series_id", "average_actual_demand", "mean_absolute_error")
 
 
 def gbt_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per holdout hour: total actual demand, boosted-tree forecast and weekly baseline."""
-    bt = trips_backtest(spark, data_dir)
     return hourly_totals(
-        bt.predictions,
+        backtest_stage(spark, data_dir).predictions,
         {"actual_demand": "demand", "predicted_demand": "model_prediction", "baseline_demand": "baseline_prediction"},
     )
 
 
 GBT_ORIGINS = ["2025-01-18 00:00:00", "2025-01-25 00:00:00"]
 
-
 def gbt_rolling_origin_backtest(spark: SparkSession, data_dir: str, origins=GBT_ORIGINS) -> DataFrame:
-    """Refit at each weekly origin and score the week after it, next to the weekly baseline."""
-    feats = materialize(common.features(spark, data_dir))
-    schema = T.StructType(
-        [
-            T.StructField("origin", T.TimestampNTZType()),
-            T.StructField("training_rows", T.LongType()),
-            T.StructField("testing_rows", T.LongType()),
-        ]
-        + [T.StructField(f"{m}_{k}", T.DoubleType()) for m in ("baseline", "model") for k in ("mae", "rmse", "wape")]
-    )
-    rows = []
+    """Refit at each weekly origin and score the week after it, next to the weekly baseline.
+
+    Each origin is its own backtest stage, so an origin that matches the
+    holdout backtest reuses its stored result.
+    """
+    docs = []
     for origin in origins:
-        bt = run_backtest(spark, feats, TRIPS_JOB, cutoff=origin, horizon_hours=168)
-        m = bt.metrics.first()
-        rows.append(
-            (
-                dt.datetime.fromisoformat(origin),
-                bt.training_rows,
-                bt.testing_rows,
-                m["baseline"]["mae"],
-                m["baseline"]["rmse"],
-                m["baseline"]["wape"],
-                m["model"]["mae"],
-                m["model"]["rmse"],
-                m["model"]["wape"],
-            )
-        )
-    return spark.createDataFrame(rows, schema)
+        bt = backtest_stage(spark, data_dir, cutoff=origin, horizon_hours=168)
+        docs.append(bt.metrics.select(ntz(origin).alias("origin"), "*"))
+    out = docs[0]
+    for d in docs[1:]:
+        out = out.unionByName(d)
+    return out.select(
+        "origin",
+        "training_rows",
+        "testing_rows",
+        *[F.col(f"{m}.{k}").alias(f"{m}_{k}") for m in ("baseline", "model") for k in ("mae", "rmse", "wape")],
+    ).orderBy("origin")
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted forecaster, reload it from storage, and score test rows with both."""
-    out = job_dir(spark, "model_save_reload", data_dir)
-    bt = trips_backtest(spark, data_dir)
-    save_model(spark, bt.model, out, TRIPS_JOB.cutoff)
-    loaded, meta = load_model(spark, out)
-    before = predict(bt.model, bt.test, out="prediction_before")
-    both = predict(loaded, before, out="prediction_after")
-    return both.select(
+    """Reload the stored forecaster and check it reproduces the predictions made before saving.
+
+    The backtest's prediction table was scored by the fitted model before it
+    was saved; the model reloaded from storage alone scores the same test
+    rows again, and the two columns are set side by side.
+    """
+    bt = backtest_stage(spark, data_dir)
+    loaded, meta = bt.model()
+    test = common.holdout(spark, data_dir)
+    after = predict(loaded, test, out="prediction_after").select("bucket_ts", "series_id", "prediction_after")
+    before = bt.predictions.select("bucket_ts", "series_id", F.col("model_prediction").alias("prediction_before"))
+    return before.join(after, ["series_id", "bucket_ts"]).select(
         "bucket_ts",
         "series_id",
         "prediction_before",
@@ -267,7 +304,4 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest on the dispatch features, with the base code as a category code."""
-    out = job_dir(spark, "dispatch_holdout_backtest", data_dir)
-    bt = run_backtest(spark, common.features(spark, data_dir, DISPATCH_JOB), DISPATCH_JOB)
-    save_model(spark, bt.model, f"{out}/model", DISPATCH_JOB.cutoff, string_key=True)
-    return bt.metrics
+    return backtest_stage(spark, data_dir, DISPATCH_JOB).metrics

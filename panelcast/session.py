@@ -35,9 +35,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+OUTPUT_DIR_CONF = "panelcast.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Root of the jobs' stored tables: ``panelcast.output.dir`` if set, else the shared folder."""
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if configured:
+        shared_dir(spark)
+        return configured.rstrip("/")
+    return f"{shared_dir(spark)}/panelcast"
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Output folder of one job; jobs over different inputs never share one."""
-    base = f"{shared_dir(spark)}/panelcast/{job}"
+    base = f"{output_root(spark)}/{job}"
     if source is None:
         return base
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
