@@ -6,12 +6,12 @@ Plan shape, chosen for large inputs:
   rows first, so only one partial count per cell and task crosses the
   network, and a hot key is spread over its hours instead of landing in one
   task.
-* The key set comes from the counts, not from a second scan of the events.
-* The grid is generated per key with ``explode(sequence(...))``: a narrow
-  step with no join, whose size is the panel's own size.
-* ``densify`` merges counts and zero cells with one aggregation over a
-  shuffle on the key alone.  Window functions over a series need exactly
-  that partitioning, so lags and trailing means that follow add no shuffle.
+* ``densify`` groups the counts by key alone (each key holds at most one
+  entry per hour of the period) and generates every hour of the period per
+  key with ``explode(sequence(...))``: no join, no second scan of the
+  events, and the grid is never larger than the panel itself.
+* The panel comes out hash partitioned by key.  Window functions over a
+  series need exactly that, so lags and trailing means add no shuffle.
 """
 
 from __future__ import annotations
@@ -47,20 +47,26 @@ def series_hour_grid(keys: DataFrame, start, end) -> DataFrame:
 def densify(counts: DataFrame, start, end, keys: DataFrame | None = None) -> DataFrame:
     """Fill every (key, hour) cell of the period; cells without events get demand 0.
 
-    ``counts`` must hold only cells inside the period whose keys are in
-    ``keys`` (by default the keys of ``counts``).  The result is hash
-    partitioned by ``series_id``.
+    Each key's non-empty cells are gathered into one map (at most one entry
+    per hour of the period, however many events the key had), then the
+    period's hours are generated per key and looked up in it.  The result
+    is hash partitioned by ``series_id``, which the series windows reuse.
+    ``counts`` must hold only cells inside the period.  ``keys`` adds keys
+    without any count; by default the keys are those of ``counts``.
     """
-    if keys is None:
-        keys = list_series(counts)
-    zeros = series_hour_grid(keys, start, end).withColumn("demand", F.lit(0).cast("long"))
-    cells = counts.select(*PANEL_COLUMNS).unionByName(zeros.select(*PANEL_COLUMNS))
-    return (
-        cells.repartition("series_id")
-        .groupBy("series_id", "bucket_ts")
-        .agg(F.sum("demand").alias("demand"))
-        .select(*PANEL_COLUMNS)
+    cells = counts.groupBy("series_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket_ts", "demand"))).alias("cells")
+    )
+    if keys is not None:
+        cells = keys.select("series_id").distinct().join(cells, "series_id", "left")
+    filled = F.transform(
+        hour_sequence(start, end),
+        lambda h: F.struct(
+            h.alias("bucket_ts"),
+            F.coalesce(F.try_element_at(F.col("cells"), h), F.lit(0).cast("long")).alias("demand"),
+        ),
     )
+    return cells.select("series_id", F.inline(filled)).select(*PANEL_COLUMNS)
 
 
 def build_panel(events: DataFrame, rules: EventRules) -> DataFrame:
