@@ -33,8 +33,18 @@ def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/_log"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
     """All commit records of a published table, or None when there are none yet."""
+    if not path_exists(spark, _log_path(path)):
+        return None
     try:
         return spark.read.schema(COMMIT_LOG).json(_log_path(path))
     except AnalysisException:
