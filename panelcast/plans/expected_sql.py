@@ -77,7 +77,7 @@ FEATURES = """feats AS (
 TEST = f"test AS (SELECT * FROM feats WHERE bucket_ts >= {CUTOFF})"
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
@@ -101,7 +101,7 @@ def _pooled(actual: str, forecast: str, present: str = "TRUE") -> str:
 
 # Prepare ---------------------------------------------------------------------
 
-VALID_TRIPS = _with(TRIP_VALID) + "SELECT pickup_ts, pickup_zone FROM valid"
+VALID_TRIPS = with_ctes(TRIP_VALID) + "SELECT pickup_ts, pickup_zone FROM valid"
 
 TRIP_REJECTS_BY_REASON = f"""WITH tagged AS (
   SELECT CASE
@@ -115,18 +115,18 @@ reasons AS (SELECT * FROM (VALUES ('missing_pickup_ts'), ('missing_pickup_zone')
 SELECT r.reason, count(t.reason)::BIGINT AS rejected_rows
 FROM reasons r LEFT JOIN tagged t ON t.reason = r.reason GROUP BY r.reason"""
 
-HOURLY_TRIP_COUNTS = _with(TRIP_VALID, TRIP_COUNTS) + "SELECT bucket_ts, series_id, demand FROM counts"
+HOURLY_TRIP_COUNTS = with_ctes(TRIP_VALID, TRIP_COUNTS) + "SELECT bucket_ts, series_id, demand FROM counts"
 
-ACTIVE_ZONES = _with(TRIP_VALID, TRIP_COUNTS, KEYS) + "SELECT series_id FROM keys ORDER BY series_id"
+ACTIVE_ZONES = with_ctes(TRIP_VALID, TRIP_COUNTS, KEYS) + "SELECT series_id FROM keys ORDER BY series_id"
 
 ZONE_HOUR_GRID = (
-    _with(TRIP_VALID, TRIP_COUNTS, KEYS, HOURS)
+    with_ctes(TRIP_VALID, TRIP_COUNTS, KEYS, HOURS)
     + "SELECT k.series_id, h.bucket_ts FROM keys k CROSS JOIN hours h"
 )
 
-HOURLY_DEMAND_PANEL = _with(*TRIP_PANEL_CTES) + "SELECT * FROM panel ORDER BY bucket_ts, series_id"
+HOURLY_DEMAND_PANEL = with_ctes(*TRIP_PANEL_CTES) + "SELECT * FROM panel ORDER BY bucket_ts, series_id"
 
-PANEL_ROW_AUDIT = _with(*TRIP_FEATURE_CTES) + f"""SELECT
+PANEL_ROW_AUDIT = with_ctes(*TRIP_FEATURE_CTES) + f"""SELECT
   (SELECT count(*) FROM trips)::BIGINT AS raw_rows,
   (SELECT count(*) FROM valid)::BIGINT AS valid_rows,
   (SELECT count(*) FROM panel)::BIGINT AS panel_rows,
@@ -137,28 +137,28 @@ PANEL_ROW_AUDIT = _with(*TRIP_FEATURE_CTES) + f"""SELECT
 # Featurize -------------------------------------------------------------------
 
 CALENDAR_FEATURES = (
-    _with(*TRIP_PANEL_CTES, FEATURES_ALL)
+    with_ctes(*TRIP_PANEL_CTES, FEATURES_ALL)
     + "SELECT bucket_ts, series_id, hour, day_of_week, day_of_month, is_weekend FROM feats_all"
 )
 
 CYCLICAL_FEATURES = (
-    _with(*TRIP_PANEL_CTES, FEATURES_ALL)
+    with_ctes(*TRIP_PANEL_CTES, FEATURES_ALL)
     + "SELECT bucket_ts, series_id, hour_sin, hour_cos, day_sin, day_cos FROM feats_all"
 )
 
 LAG_FEATURES = (
-    _with(*TRIP_PANEL_CTES, FEATURES_ALL)
+    with_ctes(*TRIP_PANEL_CTES, FEATURES_ALL)
     + "SELECT bucket_ts, series_id, demand, lag_1, lag_24, lag_168 FROM feats_all"
 )
 
 ROLLING_MEAN_FEATURES = (
-    _with(*TRIP_PANEL_CTES, FEATURES_ALL)
+    with_ctes(*TRIP_PANEL_CTES, FEATURES_ALL)
     + "SELECT bucket_ts, series_id, demand, rolling_mean_24, rolling_mean_168 FROM feats_all"
 )
 
-DEMAND_FEATURE_TABLE = _with(*TRIP_FEATURE_CTES) + "SELECT * FROM feats"
+DEMAND_FEATURE_TABLE = with_ctes(*TRIP_FEATURE_CTES) + "SELECT * FROM feats"
 
-TRAIN_TEST_SPLIT = _with(*TRIP_FEATURE_CTES) + (
+TRAIN_TEST_SPLIT = with_ctes(*TRIP_FEATURE_CTES) + (
     f"SELECT bucket_ts, series_id, CASE WHEN bucket_ts < {CUTOFF} THEN 'train' ELSE 'test' END AS split FROM feats"
 )
 
@@ -167,28 +167,28 @@ MODEL_INPUT_ORDER = [
     "day_sin", "day_cos", "lag_1", "lag_24", "lag_168", "rolling_mean_24", "rolling_mean_168",
 ]
 
-MODEL_INPUTS = _with(*TRIP_FEATURE_CTES) + (
+MODEL_INPUTS = with_ctes(*TRIP_FEATURE_CTES) + (
     f"SELECT bucket_ts, series_id, CASE WHEN bucket_ts < {CUTOFF} THEN 'train' ELSE 'test' END AS split, "
     + "[" + ", ".join(f"{c}::DOUBLE" for c in MODEL_INPUT_ORDER) + "] AS features, demand AS label FROM feats"
 )
 
 # Evaluate --------------------------------------------------------------------
 
-SEASONAL_NAIVE_FORECAST = _with(*TRIP_TEST_CTES) + (
+SEASONAL_NAIVE_FORECAST = with_ctes(*TRIP_TEST_CTES) + (
     "SELECT bucket_ts, series_id, demand, lag_168::DOUBLE AS baseline_prediction FROM test"
 )
 
-CLIPPED_FORECAST = _with(*TRIP_TEST_CTES) + """SELECT bucket_ts, series_id, demand, raw_forecast,
+CLIPPED_FORECAST = with_ctes(*TRIP_TEST_CTES) + """SELECT bucket_ts, series_id, demand, raw_forecast,
   CASE WHEN raw_forecast < 0 THEN 0.0 ELSE raw_forecast END AS clipped_forecast
 FROM (SELECT *, (2 * lag_1 - lag_24)::DOUBLE AS raw_forecast FROM test)"""
 
-BASELINE_HOLDOUT_METRICS = _with(*TRIP_TEST_CTES) + (
+BASELINE_HOLDOUT_METRICS = with_ctes(*TRIP_TEST_CTES) + (
     "SELECT mae, rmse, wape, scored_rows FROM (SELECT " + _pooled("demand", "lag_168") + " FROM test)"
 )
 
-FORECAST_METRICS = _with(*TRIP_TEST_CTES) + "SELECT " + _pooled("demand", "rolling_mean_24") + " FROM test"
+FORECAST_METRICS = with_ctes(*TRIP_TEST_CTES) + "SELECT " + _pooled("demand", "rolling_mean_24") + " FROM test"
 
-MODEL_COMPARISON = _with(*TRIP_TEST_CTES) + f"""SELECT model, mae, rmse, wape,
+MODEL_COMPARISON = with_ctes(*TRIP_TEST_CTES) + f"""SELECT model, mae, rmse, wape,
   CASE WHEN first_value(mae) OVER (ORDER BY ord) = 0 THEN NULL
        ELSE 100 * (first_value(mae) OVER (ORDER BY ord) - mae) / first_value(mae) OVER (ORDER BY ord) END
        AS mae_improvement_pct
@@ -197,17 +197,17 @@ FROM (
   UNION ALL
   SELECT 1, 'moving_average', {_pooled("demand", "rolling_mean_24")} FROM test)"""
 
-ZONE_ERRORS = _with(*TRIP_TEST_CTES) + """SELECT series_id, avg(demand)::DOUBLE AS average_actual_demand,
+ZONE_ERRORS = with_ctes(*TRIP_TEST_CTES) + """SELECT series_id, avg(demand)::DOUBLE AS average_actual_demand,
   avg(abs(demand - lag_168))::DOUBLE AS mean_absolute_error FROM test GROUP BY series_id"""
 
-WORST_ZONES_LAST_WEEK = _with(*TRIP_TEST_CTES) + """SELECT * FROM (
+WORST_ZONES_LAST_WEEK = with_ctes(*TRIP_TEST_CTES) + """SELECT * FROM (
   SELECT row_number() OVER (ORDER BY round(mean_absolute_error, 9) DESC, series_id)::INT AS rank,
          series_id, average_actual_demand, mean_absolute_error
   FROM (SELECT series_id, avg(demand)::DOUBLE AS average_actual_demand,
                avg(abs(demand - lag_168))::DOUBLE AS mean_absolute_error FROM test GROUP BY series_id))
 WHERE rank <= 15"""
 
-ROLLING_ORIGIN_BASELINE = _with(*TRIP_FEATURE_CTES) + """SELECT o.origin, count(*)::BIGINT AS testing_rows,
+ROLLING_ORIGIN_BASELINE = with_ctes(*TRIP_FEATURE_CTES) + """SELECT o.origin, count(*)::BIGINT AS testing_rows,
   avg(abs(demand - lag_168)) AS mae, sqrt(avg((demand - lag_168) * (demand - lag_168))) AS rmse,
   CASE WHEN sum(abs(demand)) = 0 THEN 0.0 ELSE sum(abs(demand - lag_168)) / sum(abs(demand)) END AS wape
 FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-15 00:00:00', TIMESTAMP '2025-01-25 00:00:00',
@@ -215,15 +215,15 @@ FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-15 00:00:00', TIMESTAMP '
 JOIN feats f ON f.bucket_ts >= o.origin AND f.bucket_ts < o.origin + INTERVAL 7 DAY
 GROUP BY o.origin ORDER BY o.origin"""
 
-HOLDOUT_HOURLY_TOTALS = _with(*TRIP_TEST_CTES) + """SELECT bucket_ts, sum(demand)::BIGINT AS actual_demand,
+HOLDOUT_HOURLY_TOTALS = with_ctes(*TRIP_TEST_CTES) + """SELECT bucket_ts, sum(demand)::BIGINT AS actual_demand,
   sum(rolling_mean_24) AS predicted_demand, sum(lag_168)::DOUBLE AS baseline_demand
 FROM test GROUP BY bucket_ts ORDER BY bucket_ts"""
 
-HOLDOUT_ZONE_VIEW = _with(*TRIP_TEST_CTES) + """SELECT bucket_ts, series_id, demand AS actual_demand,
+HOLDOUT_ZONE_VIEW = with_ctes(*TRIP_TEST_CTES) + """SELECT bucket_ts, series_id, demand AS actual_demand,
   rolling_mean_24 AS predicted_demand, lag_168::DOUBLE AS baseline_demand
 FROM test WHERE series_id = 97 ORDER BY bucket_ts"""
 
-NEXT_WEEK_BASELINE_FORECAST = _with(*TRIP_PANEL_CTES) + """SELECT bucket_ts + INTERVAL 168 HOUR AS bucket_ts,
+NEXT_WEEK_BASELINE_FORECAST = with_ctes(*TRIP_PANEL_CTES) + """SELECT bucket_ts + INTERVAL 168 HOUR AS bucket_ts,
   series_id, demand::DOUBLE AS forecast
 FROM panel WHERE bucket_ts >= TIMESTAMP '2025-01-25 00:00:00'"""
 
@@ -241,21 +241,21 @@ FROM rec"""
 
 # Dispatches ------------------------------------------------------------------
 
-VALID_DISPATCHES = _with(DISPATCH_VALID) + "SELECT request_ts, base_code FROM valid"
+VALID_DISPATCHES = with_ctes(DISPATCH_VALID) + "SELECT request_ts, base_code FROM valid"
 
-ACTIVE_BASES = _with(DISPATCH_VALID, DISPATCH_COUNTS, KEYS) + "SELECT series_id FROM keys ORDER BY series_id"
+ACTIVE_BASES = with_ctes(DISPATCH_VALID, DISPATCH_COUNTS, KEYS) + "SELECT series_id FROM keys ORDER BY series_id"
 
-DISPATCH_HOURLY_COUNTS = _with(DISPATCH_VALID, DISPATCH_COUNTS) + "SELECT bucket_ts, series_id, demand FROM counts"
+DISPATCH_HOURLY_COUNTS = with_ctes(DISPATCH_VALID, DISPATCH_COUNTS) + "SELECT bucket_ts, series_id, demand FROM counts"
 
-DISPATCH_DEMAND_PANEL = _with(*DISPATCH_PANEL_CTES) + "SELECT * FROM panel ORDER BY bucket_ts, series_id"
+DISPATCH_DEMAND_PANEL = with_ctes(*DISPATCH_PANEL_CTES) + "SELECT * FROM panel ORDER BY bucket_ts, series_id"
 
-DISPATCH_FEATURE_TABLE = _with(*DISPATCH_PANEL_CTES, FEATURES_ALL, FEATURES) + "SELECT * FROM feats"
+DISPATCH_FEATURE_TABLE = with_ctes(*DISPATCH_PANEL_CTES, FEATURES_ALL, FEATURES) + "SELECT * FROM feats"
 
-DISPATCH_BASELINE_METRICS = _with(*DISPATCH_TEST_CTES) + (
+DISPATCH_BASELINE_METRICS = with_ctes(*DISPATCH_TEST_CTES) + (
     "SELECT mae, rmse, wape, scored_rows FROM (SELECT " + _pooled("demand", "lag_168") + " FROM test)"
 )
 
-DISPATCH_WORST_BASES = _with(*DISPATCH_TEST_CTES) + """SELECT * FROM (
+DISPATCH_WORST_BASES = with_ctes(*DISPATCH_TEST_CTES) + """SELECT * FROM (
   SELECT row_number() OVER (ORDER BY round(mean_absolute_error, 9) DESC, series_id)::INT AS rank,
          series_id, average_actual_demand, mean_absolute_error
   FROM (SELECT series_id, avg(demand)::DOUBLE AS average_actual_demand,
@@ -282,31 +282,31 @@ preds AS (
 
 ARCHIVE_CTES = TRIP_PANEL_CTES + (ARCHIVE_CELLS,)
 
-ARCHIVE_PREDICTIONS = _with(*ARCHIVE_CTES) + "SELECT * FROM preds"
+ARCHIVE_PREDICTIONS = with_ctes(*ARCHIVE_CTES) + "SELECT * FROM preds"
 
-ARCHIVE_MODEL_COMPARISON = _with(*ARCHIVE_CTES) + f"""SELECT run_id, model, mae, rmse, wape, scored_rows, missing_rows
+ARCHIVE_MODEL_COMPARISON = with_ctes(*ARCHIVE_CTES) + f"""SELECT run_id, model, mae, rmse, wape, scored_rows, missing_rows
 FROM (
   SELECT run_id, 'weekly_baseline' AS model, {_pooled("demand", "baseline_prediction")} FROM preds GROUP BY run_id
   UNION ALL
   SELECT run_id, 'boosted_trees', {_pooled("demand", "model_prediction")} FROM preds GROUP BY run_id)"""
 
-ARCHIVE_RUN_KPIS = _with(*ARCHIVE_CTES) + f"""SELECT m.run_id, m.mae AS model_mae, m.rmse AS model_rmse,
+ARCHIVE_RUN_KPIS = with_ctes(*ARCHIVE_CTES) + f"""SELECT m.run_id, m.mae AS model_mae, m.rmse AS model_rmse,
   m.wape AS model_wape, b.mae AS baseline_mae,
   CASE WHEN b.mae = 0 OR b.mae IS NULL OR m.mae IS NULL THEN NULL ELSE 100 * (b.mae - m.mae) / b.mae END
     AS mae_improvement_pct
 FROM (SELECT run_id, {_pooled("demand", "model_prediction")} FROM preds GROUP BY run_id) m
 JOIN (SELECT run_id, {_pooled("demand", "baseline_prediction")} FROM preds GROUP BY run_id) b USING (run_id)"""
 
-ARCHIVE_HOURLY_TOTALS = _with(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, sum(demand)::BIGINT AS actual_demand,
+ARCHIVE_HOURLY_TOTALS = with_ctes(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, sum(demand)::BIGINT AS actual_demand,
   sum(CASE WHEN NOT isnan(model_prediction) THEN model_prediction END) AS predicted_demand,
   sum(CASE WHEN NOT isnan(baseline_prediction) THEN baseline_prediction END) AS baseline_demand
 FROM preds GROUP BY run_id, bucket_ts"""
 
-ARCHIVE_ZONE_VIEW = _with(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, demand AS actual_demand,
+ARCHIVE_ZONE_VIEW = with_ctes(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, demand AS actual_demand,
   model_prediction AS predicted_demand, baseline_prediction AS baseline_demand
 FROM preds WHERE series_id = 97"""
 
-ARCHIVE_FORECAST_LONG = _with(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, 'actual_demand' AS series, demand::DOUBLE AS value
+ARCHIVE_FORECAST_LONG = with_ctes(*ARCHIVE_CTES) + """SELECT run_id, bucket_ts, 'actual_demand' AS series, demand::DOUBLE AS value
 FROM preds WHERE series_id = 97
 UNION ALL SELECT run_id, bucket_ts, 'predicted_demand', model_prediction FROM preds WHERE series_id = 97
 UNION ALL SELECT run_id, bucket_ts, 'baseline_demand', baseline_prediction FROM preds WHERE series_id = 97"""
@@ -317,18 +317,18 @@ ARCHIVE_ZONE_ERRORS_CTE = """zone_err AS (
   FROM preds WHERE model_prediction IS NOT NULL AND NOT isnan(model_prediction)
   GROUP BY run_id, series_id)"""
 
-ARCHIVE_ZONE_ERRORS = _with(*ARCHIVE_CTES, ARCHIVE_ZONE_ERRORS_CTE) + "SELECT * FROM zone_err"
+ARCHIVE_ZONE_ERRORS = with_ctes(*ARCHIVE_CTES, ARCHIVE_ZONE_ERRORS_CTE) + "SELECT * FROM zone_err"
 
-ARCHIVE_WORST_ZONES = _with(*ARCHIVE_CTES, ARCHIVE_ZONE_ERRORS_CTE) + """SELECT * FROM (
+ARCHIVE_WORST_ZONES = with_ctes(*ARCHIVE_CTES, ARCHIVE_ZONE_ERRORS_CTE) + """SELECT * FROM (
   SELECT run_id,
     row_number() OVER (PARTITION BY run_id ORDER BY round(mean_absolute_error, 9) DESC, series_id)::INT AS rank,
     series_id, average_actual_demand, mean_absolute_error
   FROM zone_err)
 WHERE rank <= 15"""
 
-ARCHIVE_ZONE_LIST = _with(*ARCHIVE_CTES) + "SELECT DISTINCT series_id FROM preds ORDER BY series_id"
+ARCHIVE_ZONE_LIST = with_ctes(*ARCHIVE_CTES) + "SELECT DISTINCT series_id FROM preds ORDER BY series_id"
 
-BOROUGH_HOURLY_TOTALS = _with(*TRIP_PANEL_CTES) + """SELECT z.borough, p.bucket_ts, sum(p.demand)::BIGINT AS demand,
+BOROUGH_HOURLY_TOTALS = with_ctes(*TRIP_PANEL_CTES) + """SELECT z.borough, p.bucket_ts, sum(p.demand)::BIGINT AS demand,
   count(*)::BIGINT AS zone_count
 FROM panel p LEFT JOIN (SELECT zone_id, min(borough) AS borough FROM zones GROUP BY zone_id) z
   ON z.zone_id = p.series_id
@@ -336,17 +336,17 @@ GROUP BY z.borough, p.bucket_ts"""
 
 # Storage ---------------------------------------------------------------------
 
-PANEL_PARQUET_ROUNDTRIP = _with(*TRIP_PANEL_CTES) + "SELECT * FROM panel"
+PANEL_PARQUET_ROUNDTRIP = with_ctes(*TRIP_PANEL_CTES) + "SELECT * FROM panel"
 
 PANEL_RERUN_AFTER_STOP = PANEL_PARQUET_ROUNDTRIP
 
-PANEL_BY_DAY_PARTITIONS = _with(*TRIP_PANEL_CTES) + (
+PANEL_BY_DAY_PARTITIONS = with_ctes(*TRIP_PANEL_CTES) + (
     "SELECT bucket_ts::DATE AS bucket_date, bucket_ts, series_id, demand FROM panel"
 )
 
 COMPARISON_CSV_ROUNDTRIP = MODEL_COMPARISON
 
-METRICS_JSON_ROUNDTRIP = _with(*TRIP_TEST_CTES) + f"""SELECT '2025-01-25' AS test_start_date,
+METRICS_JSON_ROUNDTRIP = with_ctes(*TRIP_TEST_CTES) + f"""SELECT '2025-01-25' AS test_start_date,
   (SELECT count(*) FROM feats WHERE bucket_ts < {CUTOFF})::BIGINT AS training_rows,
   (SELECT count(*) FROM test)::BIGINT AS testing_rows,
   {{'mae': b.mae, 'rmse': b.rmse, 'wape': b.wape}} AS baseline,
@@ -370,39 +370,6 @@ early_panel AS (
 SELECT p.bucket_ts, p.series_id, p.demand, (e.demand IS DISTINCT FROM p.demand) AS changed
 FROM panel p LEFT JOIN early_panel e ON e.series_id = p.series_id AND e.bucket_ts = p.bucket_ts"""
 
-# Streams (their final results) -----------------------------------------------
-
-STREAM_HOURLY_COUNTS = f"""WITH valid AS (
-  SELECT pickup_ts, pickup_zone, ingest_ts FROM trips
-  WHERE pickup_ts IS NOT NULL AND pickup_zone IS NOT NULL
-    AND pickup_ts >= {START} AND pickup_ts < {END} AND pickup_zone BETWEEN 1 AND 263)
-SELECT date_trunc('hour', pickup_ts) AS bucket_ts, pickup_zone AS series_id, count(*)::BIGINT AS demand
-FROM valid
-WHERE ingest_ts < date_trunc('hour', pickup_ts) + INTERVAL 97 HOUR
-GROUP BY 1, 2"""
-
-STREAM_DEDUP_TRIPS = """SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id) = 1"""
-
-STREAM_LATE_ARRIVALS = f"""WITH valid AS (
-  SELECT pickup_zone AS series_id, date_trunc('hour', pickup_ts) AS bucket_ts, ingest_ts FROM trips
-  WHERE pickup_ts IS NOT NULL AND pickup_zone IS NOT NULL
-    AND pickup_ts >= {START} AND pickup_ts < {END} AND pickup_zone BETWEEN 1 AND 263)
-SELECT series_id, bucket_ts::DATE AS bucket_date, count(*)::BIGINT AS valid_trips,
-  count(*) FILTER (WHERE ingest_ts - (bucket_ts + INTERVAL 1 HOUR) > INTERVAL 1 HOUR)::BIGINT AS late_trips,
-  floor(max(epoch_us(ingest_ts) - epoch_us(bucket_ts + INTERVAL 1 HOUR)) / 1000000.0)::BIGINT
-    AS max_lateness_seconds
-FROM valid GROUP BY 1, 2"""
-
-STREAM_DENSE_PANEL = PANEL_PARQUET_ROUNDTRIP
-
-STREAM_DISPATCH_COUNTS = DISPATCH_HOURLY_COUNTS
-
-STREAM_BASELINE_SCORING = _with(*TRIP_TEST_CTES) + """SELECT bucket_ts,
-  sum(n) OVER (ORDER BY bucket_ts)::BIGINT AS scored_rows,
-  sum(e) OVER (ORDER BY bucket_ts) / sum(n) OVER (ORDER BY bucket_ts) AS running_mae
-FROM (SELECT bucket_ts, count(*) AS n, sum(abs(demand - lag_168)) AS e FROM test GROUP BY bucket_ts)"""
-
-
 def by_query() -> dict[str, str]:
     """Every statement above, keyed by the name of the job it describes."""
     names = {
@@ -455,11 +422,8 @@ def by_query() -> dict[str, str]:
         "comparison_csv_roundtrip": COMPARISON_CSV_ROUNDTRIP,
         "metrics_json_roundtrip": METRICS_JSON_ROUNDTRIP,
         "late_trip_panel_upsert": LATE_TRIP_PANEL_UPSERT,
-        "stream_hourly_counts": STREAM_HOURLY_COUNTS,
-        "stream_dedup_trips": STREAM_DEDUP_TRIPS,
-        "stream_late_arrivals": STREAM_LATE_ARRIVALS,
-        "stream_dense_panel": STREAM_DENSE_PANEL,
-        "stream_dispatch_counts": STREAM_DISPATCH_COUNTS,
-        "stream_baseline_scoring": STREAM_BASELINE_SCORING,
     }
+    from panelcast.streaming.expected_sql import by_stream
+
+    names.update(by_stream())
     return names

@@ -1,8 +1,10 @@
 """Where jobs keep stored tables and checkpoints.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
-it is read from the running session.  Only when a session has none (a bare
-local session, as in tests) is a fresh folder made and registered.
+it is read from the running session.  Only a local session without one (as
+in tests) gets a fresh folder made and registered; a cluster session
+without one is an error, since a machine-local folder would not survive
+the loss of that machine.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach; "
+            "stored tables and checkpoints must not live on one machine's disk"
+        )
     local = tempfile.mkdtemp(prefix="panelcast-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
