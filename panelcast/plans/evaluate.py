@@ -158,7 +158,7 @@ def approx_zone_demand_quantiles(
 
 
 def approx_distinct_trips_by_day(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, job: ForecastJob = TRIPS_JOB
+    spark: SparkSession, data_dir: str, rsd: float = 0.005, job: ForecastJob = TRIPS_JOB
 ) -> DataFrame:
     """Per pickup day: exact valid rows and a HyperLogLog++ estimate of distinct trip ids."""
     from panelcast.operators.validation import valid_events
