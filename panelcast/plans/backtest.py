@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -64,6 +65,19 @@ class Backtest:
     testing_rows: int
 
 
+def in_parallel(fn, items, max_workers: int = 4) -> list:
+    """Run ``fn`` over ``items`` from several driver threads, keeping the order.
+
+    Tree fitting is a long chain of short Spark jobs, so independent fits
+    overlap well; Spark schedules their tasks side by side.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before fitting, however few partitions the input had."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
@@ -263,12 +277,11 @@ def gbt_rolling_origin_backtest(spark: SparkSession, data_dir: str, origins=GBT_
     """Refit at each weekly origin and score the week after it, next to the weekly baseline.
 
     Each origin is its own backtest stage, so an origin that matches the
-    holdout backtest reuses its stored result.
+    holdout backtest reuses its stored result; the others are fitted
+    concurrently.
     """
-    docs = []
-    for origin in origins:
-        bt = backtest_stage(spark, data_dir, cutoff=origin, horizon_hours=168)
-        docs.append(bt.metrics.select(ntz(origin).alias("origin"), "*"))
+    stages = in_parallel(lambda o: backtest_stage(spark, data_dir, cutoff=o, horizon_hours=168), origins)
+    docs = [bt.metrics.select(ntz(o).alias("origin"), "*") for o, bt in zip(origins, stages)]
     out = docs[0]
     for d in docs[1:]:
         out = out.unionByName(d)
