@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators.boosted import BoostedTreeSettings
 from panelcast.operators.evaluation import time_split
@@ -94,15 +93,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def split_sizes(features_df: DataFrame, cutoff) -> tuple[int, int]:
-    """Training and test row counts in one pass; a one-row result."""
-    from panelcast.functions.time import ntz
-
-    c = ntz(cutoff)
-    row = features_df.agg(
-        F.count_if(F.col("bucket_ts") < c).alias("train"),
-        F.count_if(F.col("bucket_ts") >= c).alias("test"),
-    ).first()
-    return int(row["train"]), int(row["test"])

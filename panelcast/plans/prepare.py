@@ -39,13 +39,13 @@ def valid_trips(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB
 def quarantine_rejects(spark: SparkSession, data_dir: str, out: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
     """Write every invalid record with the first rule it breaks to ``out``; return the counts.
 
-    One scan tags each record; the quarantine write keeps only the rejected
-    ones, and the per-reason counts are read from the (small) quarantine
-    table afterwards.  Every reason gets a row, 0 when nothing broke it.
+    The scan keeps only invalid records (the negated validity test goes to
+    the Parquet reader), tags each with its reason and writes them; the
+    per-reason counts are then read from the small quarantine table.  Every
+    reason gets a row, 0 when nothing broke it.
     """
     rules = job.rules
-    tagged = tag_rejects(read_raw(spark, data_dir, job.table), rules)
-    rejects = tagged.where(F.col("reason").isNotNull())
+    rejects = tag_rejects(read_raw(spark, data_dir, job.table).where(~rules.is_valid()), rules)
     path = store.publish(rejects, out)
     stored = spark.read.parquet(path)
     reasons = spark.createDataFrame(

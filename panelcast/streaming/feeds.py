@@ -6,10 +6,9 @@ restarting it neither loses nor repeats input.
 
 Aggregating jobs keep running per-key aggregates in Spark's state store
 (``outputMode("update")``), and each micro-batch upserts the changed keys
-into a stored table with ``foreachBatch``.  The upsert publishes a new table
-version numbered by the batch id and built from the version before it, so a
-batch that is replayed after a failure rewrites the same version instead of
-counting twice.
+into a day-partitioned stored table with ``foreachBatch``.  The batch holds
+absolute totals, so a batch replayed after a failure rewrites the same
+values instead of counting twice.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.time import as_event_time, floor_hour, plus_hours
 from panelcast.operators.validation import EventRules
+from panelcast.plans.common import materialize
 from panelcast.sources import store
 from panelcast.sources.tables import SCHEMAS, table_path
 
@@ -46,24 +46,50 @@ def read_feed(
 
 
 def upsert_by_key(
-    path: str, keys: Sequence[str], after: Callable[[SparkSession, int], None] | None = None
+    path: str,
+    keys: Sequence[str],
+    after: Callable[[SparkSession, int], None] | None = None,
+    day_col: str = "bucket_date",
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces the rows of changed keys in the table at ``path``."""
+    """A ``foreachBatch`` function that replaces the rows of changed keys in a day-partitioned table.
+
+    Update mode hands each batch the new totals of the keys it changed.
+    Only the day folders those keys fall in are read and rewritten (dynamic
+    partition overwrite), so a batch costs what it touches, not the whole
+    table.  Totals are absolute, so a replayed batch writes the same values
+    again and nothing is counted twice.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        base = store.read_latest(spark, path, before=version)
-        merged = batch if base is None else base.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        store.publish(merged, path, version=version)
+        updates = batch if day_col in batch.columns else batch.withColumn(day_col, F.to_date("bucket_ts"))
+        updates = materialize(updates)
+        days = [r[0] for r in updates.select(day_col).distinct().collect()]
+        if days and store.path_exists(spark, path):
+            current = spark.read.schema(updates.schema).parquet(path).where(F.col(day_col).isin(days))
+            merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        (
+            materialize(merged)
+            .repartition(day_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_col)
+            .parquet(path)
+        )
         if after is not None:
-            after(spark, version)
+            after(spark, batch_id + 1)
 
     return apply
 
 
 def run_to_end(stream_writer, checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
+    """Process everything available now, in micro-batches, then stop.
+
+    Jobs keep the checkpoint inside their sink's folder (as ``_checkpoint``,
+    which table readers skip), so progress and output always travel together.
+    """
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -115,12 +141,11 @@ def maintain_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         upsert_by_key(path, ["bucket_ts", "series_id"], after)
     )
-    run_to_end(writer, f"{out}/_checkpoint")
+    run_to_end(writer, f"{path}/_checkpoint")
     return path
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    latest = store.read_latest(spark, path)
-    if latest is None:
-        raise RuntimeError(f"the stream at {path} has not committed any batch yet")
-    return latest.select("bucket_ts", "series_id", "demand")
+def read_counts(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
+    """The stored counts of a count stream (empty before its first batch)."""
+    schema = f"bucket_ts timestamp_ntz, series_id {key_type}, demand bigint, bucket_date date"
+    return spark.read.schema(schema).parquet(path).select("bucket_ts", "series_id", "demand")

@@ -29,7 +29,7 @@ def stream_dispatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests per stored base code kept current as requests stream in; none dropped."""
     out = job_dir(spark, "stream_dispatch_counts", data_dir)
     path = maintain_counts(spark, data_dir, "dispatches", DISPATCH_JOB.rules, out)
-    return read_counts(spark, path)
+    return read_counts(spark, path, key_type="string")
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str, copy_delay: str = "1 hour") -> DataFrame:
@@ -50,7 +50,7 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str, copy_delay: str = "1
         .drop("arrival")
     )
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", f"{out}/trips")
-    run_to_end(writer, f"{out}/_checkpoint")
+    run_to_end(writer, f"{out}/trips/_checkpoint")
     return spark.read.parquet(f"{out}/trips").select(*trips.columns)
 
 
@@ -76,8 +76,9 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{out}/lateness"
     writer = stats.writeStream.outputMode("update").foreachBatch(upsert_by_key(path, ["series_id", "bucket_date"]))
-    run_to_end(writer, f"{out}/_checkpoint")
-    return store.read_latest(spark, path).select(
+    run_to_end(writer, f"{path}/_checkpoint")
+    schema = "series_id bigint, valid_trips bigint, late_trips bigint, max_lateness_us bigint, bucket_date date"
+    return spark.read.schema(schema).parquet(path).select(
         "series_id",
         "bucket_date",
         "valid_trips",

@@ -68,3 +68,10 @@ def test_floor_ignores_the_session_time_zone(spark):
         assert counts.bucket_ts == dt.datetime(2025, 3, 9, 2, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hour_spine_covers_the_half_open_period(spark):
+    from panelcast.functions.time import hour_spine
+
+    hours = [r.bucket_ts for r in hour_spine(spark, "2025-01-01", "2025-01-02").orderBy("bucket_ts").collect()]
+    assert len(hours) == 24 and hours[0] == dt.datetime(2025, 1, 1) and hours[-1] == dt.datetime(2025, 1, 1, 23)
