@@ -1,4 +1,7 @@
-"""Validation and densification on a small table of dirty events built here."""
+"""Validation and densification on a small table of dirty events built here.
+
+The events, including the broken ones, are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs on a small trip feed written here as several files, one per micro-batch."""
+"""Streaming jobs on a small trip feed written here as several files, one per micro-batch.
+
+The trip rows are made up for the test.
+"""
 
 from __future__ import annotations
 
