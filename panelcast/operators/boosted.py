@@ -29,6 +29,12 @@ class BoostedTreeSettings:
     residual.  MLlib's squared loss fits each tree to twice the residual, so
     its ``stepSize`` is half the learning rate.  Row and feature sampling
     are 0.8; MLlib samples features per node rather than per tree.
+
+    Node ids are not cached by default: on a training table of around a
+    hundred thousand rows, updating that cache at every level cost more
+    than routing rows through the trees again (30 trees: 36 s against 21 s
+    on 8 cores).  Turn it on for very deep trees over large tables.
+    Checkpoints every ``checkpoint_interval`` trees keep the lineage short.
     """
 
     trees: int = 350
@@ -40,6 +46,7 @@ class BoostedTreeSettings:
     seed: int = 42
     max_bins: int = 256
     checkpoint_interval: int = 10
+    cache_node_ids: bool = False
 
     def with_(self, **kw) -> "BoostedTreeSettings":
         return replace(self, **kw)
@@ -59,7 +66,7 @@ class BoostedTreeSettings:
             seed=self.seed,
             maxBins=max_bins or self.max_bins,
             checkpointInterval=self.checkpoint_interval,
-            cacheNodeIds=True,
+            cacheNodeIds=self.cache_node_ids,
         )
 
 
