@@ -78,9 +78,16 @@ def in_parallel(fn, items, max_workers: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before fitting, however few partitions the input had."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+def spread(df: DataFrame, rows: int, rows_per_task: int = 10_000) -> DataFrame:
+    """Spread training rows over the cluster's cores before fitting.
+
+    Every tree level is one pass over all partitions, so partitions are
+    sized by rows (about ``rows_per_task`` each) and capped at the cores
+    available: a small table is not cut into thousands of tiny tasks, a
+    large one uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(cores, -(-rows // rows_per_task))))
 
 
 def metric_struct(actual: str, forecast: str):
@@ -127,7 +134,7 @@ def run_backtest(
     train = feats.where(F.col("bucket_ts") < c)
     test = feats.where(in_test)
     model = fit_forecaster(
-        spread(train),
+        spread(train, n_train),
         job.inputs,
         job.model,
         string_key="series_id" if job.string_key else None,
