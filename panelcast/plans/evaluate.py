@@ -172,3 +172,28 @@ def approx_distinct_trips_by_day(
         )
         .orderBy("bucket_date")
     )
+
+
+BASELINES = {
+    "weekly_baseline": "lag_168",
+    "daily_naive": "lag_24",
+    "last_hour": "lag_1",
+    "moving_average_24": "rolling_mean_24",
+    "moving_average_168": "rolling_mean_168",
+}
+
+
+def baseline_forecast_comparison(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
+    """Every model-free forecast on the holdout week, scored in one pass against the weekly baseline.
+
+    Candidates: the weekly and daily seasonal-naive forecasts, the last
+    hour, the 24- and 168-hour trailing means and the clipped trend
+    ``max(2 * lag_1 - lag_24, 0)``.  One row per forecast with pooled MAE,
+    RMSE, WAPE, scored rows and MAE gain over the weekly baseline, best
+    MAE first.
+    """
+    test = common.holdout(spark, data_dir, job)
+    forecasts = {name: F.col(col) for name, col in BASELINES.items()}
+    forecasts["clipped_trend"] = clipped(trend_forecast("lag_1", "lag_24"))
+    cmp = compare_forecasts(test, forecasts, "weekly_baseline")
+    return cmp.select("model", "mae", "rmse", "wape", "scored_rows", "mae_improvement_pct").orderBy("mae", "model")

@@ -239,6 +239,22 @@ rec AS (
 SELECT TIMESTAMP '2025-02-01 00:00:00' + to_hours(step) AS bucket_ts, series_id, vals[len(vals)] AS forecast
 FROM rec"""
 
+BASELINE_FORECAST_COMPARISON = with_ctes(*TRIP_TEST_CTES) + """SELECT model, mae, rmse, wape, scored_rows,
+  CASE WHEN b.base = 0 THEN NULL ELSE 100 * (b.base - mae) / b.base END AS mae_improvement_pct
+FROM (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{name}' AS model, {_pooled('demand', expr)} FROM test"
+    for name, expr in [
+        ("weekly_baseline", "lag_168"),
+        ("daily_naive", "lag_24"),
+        ("last_hour", "lag_1"),
+        ("moving_average_24", "rolling_mean_24"),
+        ("moving_average_168", "rolling_mean_168"),
+        ("clipped_trend", "(CASE WHEN 2 * lag_1 - lag_24 < 0 THEN 0.0 ELSE (2 * lag_1 - lag_24)::DOUBLE END)"),
+    ]
+) + """) m, (SELECT avg(abs(demand - lag_168)) AS base FROM test) b
+ORDER BY mae, model"""
+
 # Dispatches ------------------------------------------------------------------
 
 VALID_DISPATCHES = with_ctes(DISPATCH_VALID) + "SELECT request_ts, base_code FROM valid"
@@ -392,6 +408,7 @@ def by_query() -> dict[str, str]:
         "baseline_holdout_metrics": BASELINE_HOLDOUT_METRICS,
         "forecast_metrics": FORECAST_METRICS,
         "model_comparison": MODEL_COMPARISON,
+        "baseline_forecast_comparison": BASELINE_FORECAST_COMPARISON,
         "zone_errors": ZONE_ERRORS,
         "worst_zones_last_week": WORST_ZONES_LAST_WEEK,
         "rolling_origin_baseline": ROLLING_ORIGIN_BASELINE,
