@@ -20,12 +20,13 @@ from pyspark.sql import types as T
 
 from panelcast.functions.metrics import mae, rmse, wape
 from panelcast.functions.time import ntz
-from panelcast.operators.panel import PANEL_COLUMNS, bucket_counts, densify, list_series, series_hour_grid
+from panelcast.operators.panel import PANEL_COLUMNS, bucket_counts, densify
 from panelcast.operators.validation import valid_events
 from panelcast.plans import common, evaluate, prepare
-from panelcast.plans.common import TRIPS_JOB, ForecastJob, materialize
+from panelcast.plans.common import TRIPS_JOB, ForecastJob
 from panelcast.session import job_dir
 from panelcast.sources import store
+from panelcast.sources.panel_store import merge_cells, read_panel
 from panelcast.sources.tables import read_trips
 
 PANEL_SCHEMA = T.StructType(
@@ -148,62 +149,13 @@ def panel_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_SPLIT = "2025-01-29 00:00:00"
 
 
-def merge_late_events(
-    spark: SparkSession,
-    stored_path: str,
-    late_counts: DataFrame,
-    start,
-    end,
-) -> None:
-    """Merge counts of late events into a day-partitioned stored panel.
+def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT) -> DataFrame:
+    """Build the panel from trips received before ``split``, then merge in the later ones.
 
-    Cells they touch get the added demand and ``changed = true``; a key seen
-    only in them gets every hour of the period, zero-filled, all marked
-    changed.  Only day folders that hold a changed cell are rewritten
-    (dynamic partition overwrite); the other days stay as they are.
+    The first panel is stored with one folder per day.  Counts of the later
+    trips are added to the cells they touch, and only those days' folders
+    are rewritten; a zone first seen in them gets all hours of the period.
     """
-    stored = spark.read.parquet(stored_path).select("bucket_date", *PANEL_COLUMNS, "changed")
-    old_keys = list_series(stored)
-    new_keys = list_series(late_counts).join(old_keys, "series_id", "left_anti")
-    new_rows = (
-        series_hour_grid(new_keys, start, end)
-        .withColumn("demand", F.lit(0).cast("long"))
-        .withColumn("bucket_date", F.to_date("bucket_ts"))
-    )
-    touched_days = (
-        late_counts.select(F.to_date("bucket_ts").alias("bucket_date"))
-        .unionByName(new_rows.select("bucket_date"))
-        .distinct()
-    )
-    current = stored.join(touched_days, "bucket_date", "left_semi").unionByName(
-        new_rows.withColumn("changed", F.lit(False)).select("bucket_date", *PANEL_COLUMNS, "changed")
-    )
-    added = late_counts.select("series_id", "bucket_ts", F.col("demand").alias("added"))
-    merged = (
-        current.join(added, ["series_id", "bucket_ts"], "left")
-        .join(new_keys.withColumn("is_new", F.lit(True)), "series_id", "left")
-        .select(
-            "bucket_date",
-            "bucket_ts",
-            "series_id",
-            (F.col("demand") + F.coalesce("added", F.lit(0))).alias("demand"),
-            (F.col("changed") | (F.coalesce("added", F.lit(0)) != 0) | F.coalesce("is_new", F.lit(False))).alias(
-                "changed"
-            ),
-        )
-    )
-    merged = materialize(merged)
-    (
-        merged.repartition("bucket_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket_date")
-        .parquet(stored_path)
-    )
-
-
-def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT) -> DataFrame:
-    """Build the panel from trips received before ``split``, then merge in the later ones."""
     rules = TRIPS_JOB.rules
     path = f"{job_dir(spark, 'late_trip_panel_upsert', data_dir)}/panel"
     trips = read_trips(spark, data_dir, [rules.ts_col, rules.key_col, "ingest_ts"])
@@ -212,5 +164,5 @@ def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT)
     first = with_bucket_date(densify(early, rules.start, rules.end)).withColumn("changed", F.lit(False))
     store.write_parquet(first.repartition("bucket_date"), path, partition_by=["bucket_date"])
     late = bucket_counts(valid_events(trips.where(~received), rules), rules.ts_col, rules.key_col)
-    merge_late_events(spark, path, late, rules.start, rules.end)
-    return spark.read.parquet(path).select(*PANEL_COLUMNS, "changed")
+    merge_cells(spark, path, late, rules.start, rules.end, additive=True)
+    return read_panel(spark, path).select(*PANEL_COLUMNS, "changed")

@@ -48,7 +48,7 @@ def read_feed(
 def upsert_by_key(
     path: str,
     keys: Sequence[str],
-    after: Callable[[SparkSession, int], None] | None = None,
+    after: Callable[[SparkSession, DataFrame, int], None] | None = None,
     day_col: str = "bucket_date",
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the rows of changed keys in a day-partitioned table.
@@ -57,7 +57,8 @@ def upsert_by_key(
     Only the day folders those keys fall in are read and rewritten (dynamic
     partition overwrite), so a batch costs what it touches, not the whole
     table.  Totals are absolute, so a replayed batch writes the same values
-    again and nothing is counted twice.
+    again and nothing is counted twice.  ``after`` receives the batch's
+    changed rows, for tables kept in step with this one.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +80,7 @@ def upsert_by_key(
             .parquet(path)
         )
         if after is not None:
-            after(spark, batch_id + 1)
+            after(spark, updates, batch_id + 1)
 
     return apply
 
@@ -130,10 +131,15 @@ def maintain_counts(
     rules: EventRules,
     out: str,
     allowed_lateness_hours: int | None = None,
-    after: Callable[[SparkSession, int], None] | None = None,
+    after: Callable[[SparkSession, DataFrame, int], None] | None = None,
     files_per_batch: int = 1,
+    checkpoint: str | None = None,
 ) -> str:
-    """Stream the feed into a stored (hour, key) count table at ``out``/counts; return its path."""
+    """Stream the feed into a stored (hour, key) count table at ``out``/counts; return its path.
+
+    ``checkpoint`` defaults to a folder inside the count table; jobs whose
+    real output is a table kept in step by ``after`` put it inside that one.
+    """
     cols = [rules.ts_col, rules.key_col] + (["ingest_ts"] if allowed_lateness_hours is not None else [])
     events = read_feed(spark, data_dir, table, cols, files_per_batch)
     counts = hourly_count_stream(events, rules, allowed_lateness_hours)
@@ -141,7 +147,7 @@ def maintain_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         upsert_by_key(path, ["bucket_ts", "series_id"], after)
     )
-    run_to_end(writer, f"{path}/_checkpoint")
+    run_to_end(writer, checkpoint or f"{path}/_checkpoint")
     return path
 
 

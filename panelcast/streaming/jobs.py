@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.time import as_event_time, floor_hour, ntz, plus_hours
 from panelcast.operators.features import add_lags
-from panelcast.operators.panel import densify
 from panelcast.plans.common import DISPATCH_JOB, TRIPS_JOB
 from panelcast.session import job_dir
 from panelcast.sources import store
+from panelcast.sources.panel_store import merge_cells, read_panel
 from panelcast.streaming.feeds import maintain_counts, read_counts, read_feed, run_to_end, upsert_by_key
 
 ALLOWED_LATENESS_HOURS = 96
@@ -90,27 +90,32 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free hourly panel kept current from the trip stream.
 
-    After each micro-batch the stored counts are densified over the whole
-    period, so a zone first seen late is filled back to the period start.
+    Each micro-batch's changed cells are merged into a day-partitioned
+    panel: only the days they fall in are rewritten, and a zone seen for the
+    first time gets every hour of the period, zero-filled back to the start.
     """
     rules = TRIPS_JOB.rules
     out = job_dir(spark, "stream_dense_panel", data_dir)
     panel_path = f"{out}/panel"
 
-    def republish(s: SparkSession, version: int) -> None:
-        counts = read_counts(s, f"{out}/counts")
-        store.publish(densify(counts, rules.start, rules.end), panel_path, version=version)
+    def merge(s: SparkSession, updates: DataFrame, version: int) -> None:
+        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False)
 
-    maintain_counts(spark, data_dir, "trips", rules, out, after=republish)
-    return store.read_latest(spark, panel_path).select("bucket_ts", "series_id", "demand")
+    maintain_counts(spark, data_dir, "trips", rules, out, after=merge, checkpoint=f"{panel_path}/_checkpoint")
+    return read_panel(spark, panel_path).select("bucket_ts", "series_id", "demand")
 
 
 HOLDOUT_START = "2025-01-25 00:00:00"
 
 
 def running_baseline_error(panel: DataFrame, start: str = HOLDOUT_START, season: int = 168) -> DataFrame:
-    """Per holdout hour: cells scored so far and the running MAE of the seasonal-naive forecast."""
-    lagged = add_lags(panel, (season,)).where(F.col("bucket_ts") >= ntz(start))
+    """Per hour from ``start``: cells scored so far and the running MAE of the seasonal-naive forecast.
+
+    Only one season of history before ``start`` is needed for the lags, so
+    the work per call is bounded by keys x (holdout + season) hours.
+    """
+    recent = panel.where(F.col("bucket_ts") >= plus_hours(ntz(start), -season))
+    lagged = add_lags(recent, (season,)).where(F.col("bucket_ts") >= ntz(start))
     err = F.abs(F.col("demand") - F.col(f"lag_{season}"))
     per_hour = lagged.groupBy("bucket_ts").agg(
         F.count(F.lit(1)).alias("n"), F.sum(err).cast("double").alias("e")
@@ -124,14 +129,20 @@ def running_baseline_error(panel: DataFrame, start: str = HOLDOUT_START, season:
 
 
 def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running pooled error of the weekly baseline over the holdout week, updated per micro-batch."""
+    """Running pooled error of the weekly baseline over the holdout week, updated per micro-batch.
+
+    The stream keeps a day-partitioned dense panel current; after each
+    batch the holdout week and the week before it are rescored and the
+    scores published as the batch's version.
+    """
     rules = TRIPS_JOB.rules
     out = job_dir(spark, "stream_baseline_scoring", data_dir)
-    score_path = f"{out}/scores"
+    panel_path, score_path = f"{out}/panel", f"{out}/scores"
 
-    def rescore(s: SparkSession, version: int) -> None:
-        panel = densify(read_counts(s, f"{out}/counts"), rules.start, rules.end)
+    def rescore(s: SparkSession, updates: DataFrame, version: int) -> None:
+        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False)
+        panel = read_panel(s, panel_path).select("bucket_ts", "series_id", "demand")
         store.publish(running_baseline_error(panel), score_path, version=version)
 
-    maintain_counts(spark, data_dir, "trips", rules, out, after=rescore)
+    maintain_counts(spark, data_dir, "trips", rules, out, after=rescore, checkpoint=f"{score_path}/_checkpoint")
     return store.read_latest(spark, score_path).orderBy("bucket_ts")

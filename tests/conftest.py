@@ -34,6 +34,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-test-ckpt-"))
+    session.conf.set("panelcast.output.dir", tempfile.mkdtemp(prefix="panelcast-test-out-"))
     yield session
 
 
