@@ -135,6 +135,17 @@ def add_features(panel: DataFrame, lags=DEFAULT_LAGS, windows=DEFAULT_WINDOWS) -
     return panel.withColumns(cols).select(*feature_columns(lags, windows))
 
 
+def is_complete(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
+    """True where none of ``subset`` (default: every column) is NULL or NaN, as ``dropna`` keeps."""
+    cond = F.lit(True)
+    for name in subset or df.columns:
+        c = F.col(name)
+        cond = cond & c.isNotNull()
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            cond = cond & ~F.isnan(c)
+    return cond
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a NULL (or NaN) in any of ``subset``, by default in any column."""
     return df.dropna(how="any", subset=list(subset) if subset else None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.time import ntz
-from panelcast.operators.features import build_features
+from panelcast.operators.features import add_features, is_complete
 from panelcast.operators.panel import bucket_counts, densify, order_by_time, series_hour_grid
 from panelcast.operators.validation import tag_rejects, valid_events
 from panelcast.plans import common
@@ -136,26 +136,27 @@ def hourly_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_row_audit(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
     """Row counts at each stage: raw, valid, panel, feature, training and test rows.
 
-    Two aggregations: one over the raw scan (raw and valid rows) and one
-    over the feature table; the panel size is (keys x hours), and each
-    series loses the same warm-up, so the remaining counts follow from the
-    feature table.
+    One scan and one action: raw and valid rows are observed on the scan
+    that feeds the panel, and a single aggregation over the feature columns
+    (warm-up rows still in) counts panel rows, complete feature rows and
+    their split at the cutoff.
     """
     rules = job.rules
-    raw = read_raw(spark, data_dir, job.table, [rules.ts_col, rules.key_col])
-    scan = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(rules.is_valid()).alias("valid_rows")
+    scan = Observation("audit")
+    events = common.read_events(spark, data_dir, job).observe(
+        scan, F.count(F.lit(1)).alias("raw_rows"), F.count_if(rules.is_valid()).alias("valid_rows")
     )
-    panel = common.panel(spark, data_dir, job)
-    feats = build_features(panel, job.lags, job.windows)
+    panel = densify(bucket_counts(valid_events(events, rules), rules.ts_col, rules.key_col), rules.start, rules.end)
+    feats = add_features(panel, job.lags, job.windows)
+    complete = is_complete(feats)
     c = ntz(job.cutoff)
-    panel_rows = panel.agg(F.count(F.lit(1)).alias("panel_rows"))
-    feat_rows = feats.agg(
-        F.count(F.lit(1)).alias("feature_rows"),
-        F.count_if(F.col("bucket_ts") < c).alias("training_rows"),
-        F.count_if(F.col("bucket_ts") >= c).alias("testing_rows"),
-    )
-    row = {**scan.first().asDict(), **panel_rows.first().asDict(), **feat_rows.first().asDict()}
+    row = feats.agg(
+        F.count(F.lit(1)).alias("panel_rows"),
+        F.count_if(complete).alias("feature_rows"),
+        F.count_if(complete & (F.col("bucket_ts") < c)).alias("training_rows"),
+        F.count_if(complete & (F.col("bucket_ts") >= c)).alias("testing_rows"),
+    ).first()
+    counts = {**scan.get, **row.asDict()}
     cols = ["raw_rows", "valid_rows", "panel_rows", "feature_rows", "training_rows", "testing_rows"]
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in cols])
-    return spark.createDataFrame([tuple(int(row[c]) for c in cols)], schema)
+    schema = T.StructType([T.StructField(name, T.LongType()) for name in cols])
+    return spark.createDataFrame([tuple(int(counts[name]) for name in cols)], schema)
