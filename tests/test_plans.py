@@ -31,3 +31,22 @@ def test_features_scan_once_and_use_one_window(spark, root):
 def test_worst_zones_is_a_take_ordered(spark, root):
     df = evaluate.worst_zones_last_week(spark, os.path.join(root, "sf0.001"))
     assert "TakeOrderedAndProject" in plan_text(df)
+
+
+def test_counts_are_combined_map_side_before_the_shuffle(spark, root):
+    text = plan_text(common.counts(spark, os.path.join(root, "sf0.001")))
+    assert "partial_count(1)" in text
+    assert text.index("Exchange hashpartitioning") < text.index("partial_count(1)")
+
+
+def test_panel_does_not_depend_on_the_session_time_zone(spark, root):
+    folder = os.path.join(root, "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(common.features(spark, folder).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = sorted(common.features(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == ny
