@@ -94,3 +94,16 @@ def test_tuning_picks_the_lowest_validation_error(spark, folder):
     assert best.holdout_baseline_mae == pytest.approx(base.mae)
     assert all(r.holdout_model_mae is None for r in rows if not r.chosen)
     assert rows[0].validation_start.isoformat() == "2025-01-18T00:00:00"
+
+
+def test_backtest_dashboard_sections(spark, folder, monkeypatch):
+    original = report.backtest_stage
+    monkeypatch.setattr(report, "backtest_stage", lambda s, d, job=SMALL, **kw: original(s, d, SMALL, **kw))
+    rows = report.backtest_dashboard(spark, folder)
+    sections = {r.section for r in rows.select("section").distinct().collect()}
+    assert sections == {"headline", "hourly_totals", "zone_view", "model_comparison", "importance", "worst_zones"}
+    imp = rows.where("section = 'importance'").collect()
+    assert len(imp) == 14 and sum(r.value for r in imp) == pytest.approx(1.0, abs=1e-9)
+    head = {r.name: r.value for r in rows.where("section = 'headline'").collect()}
+    base = evaluate.baseline_holdout_metrics(spark, folder).first()
+    assert head["baseline_mae"] == pytest.approx(base.mae)
