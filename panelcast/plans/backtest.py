@@ -121,11 +121,10 @@ def run_backtest(
     in_test = F.col("bucket_ts") >= c
     if horizon_hours is not None:
         in_test = in_test & (F.col("bucket_ts") < plus_hours(c, horizon_hours))
-    sizes = feats.agg(
-        F.count_if(F.col("bucket_ts") < c).alias("train"),
-        F.count_if(in_test).alias("test"),
-        F.count_distinct("series_id").alias("keys"),
-    ).first()
+    counts = [F.count_if(F.col("bucket_ts") < c).alias("train"), F.count_if(in_test).alias("test")]
+    if job.string_key:
+        counts.append(F.approx_count_distinct("series_id", 0.01).alias("keys"))
+    sizes = feats.agg(*counts).first()
     n_train, n_test = int(sizes["train"]), int(sizes["test"])
     if n_test == 0:
         raise ValueError(f"empty test set: no feature rows at or after the cutoff {cutoff}")
@@ -138,7 +137,7 @@ def run_backtest(
         job.inputs,
         job.model,
         string_key="series_id" if job.string_key else None,
-        key_count=int(sizes["keys"]),
+        key_count=int(sizes["keys"] * 1.05) + 1 if job.string_key else None,
     )
     preds = predict(model, seasonal_naive(test, job.season)).select(*PREDICTION_COLUMNS)
     preds = materialize(preds)
