@@ -62,7 +62,7 @@ def recursive_forecast(
     end,
     horizon: int = 168,
     job: ForecastJob = TRIPS_JOB,
-    checkpoint_every: int = 12,
+    checkpoint_every: int = 8,
 ) -> DataFrame:
     """Forecast ``horizon`` hours after ``end`` for every series, feeding forecasts back as inputs."""
     _, e = check_hourly_period("2000-01-01", end)
