@@ -38,16 +38,21 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str, copy_delay: str = "1
     Copies of a record are identical, arrival time included, so a trip id
     only needs to be remembered until the watermark on the arrival time has
     passed it by ``copy_delay``; state stays bounded however long the feed
-    runs.  The Parquet file sink commits each batch through its own log,
-    so a restart never appends a batch twice.
+    runs.  The dedup is salted: the first pass drops copies per (trip id,
+    input partition), which spreads even a trip id holding a large share of
+    all rows over every input partition; the second pass per trip id then
+    sees at most one row per partition.  The Parquet file sink commits each
+    batch through its own log, so a restart never appends a batch twice.
     """
     out = job_dir(spark, "stream_dedup_trips", data_dir)
     trips = read_feed(spark, data_dir, "trips")
     unique = (
         trips.withColumn("arrival", as_event_time(F.col("ingest_ts")))
+        .withColumn("salt", F.spark_partition_id())
         .withWatermark("arrival", copy_delay)
+        .dropDuplicatesWithinWatermark(["trip_id", "salt"])
         .dropDuplicatesWithinWatermark(["trip_id"])
-        .drop("arrival")
+        .drop("arrival", "salt")
     )
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", f"{out}/trips")
     run_to_end(writer, f"{out}/trips/_checkpoint")

@@ -84,3 +84,17 @@ def test_dense_panel_from_stream_fills_late_zones_back(spark):
     assert panel.agg(F.sum("demand")).first()[0] == 6
     zone7 = panel.where("series_id = 7").orderBy("bucket_ts").first()
     assert zone7.bucket_ts == dt.datetime(2025, 1, 1) and zone7.demand == 0
+
+
+def test_a_hot_copy_group_is_delivered_once(spark):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    h = dt.timedelta(hours=1)
+    hot = trip(7, T0, 5, T0 + h)
+    batches = [
+        [hot] * 200 + [trip(8, T0, 6, T0 + h)],
+        [hot] * 150 + [trip(9, T0 + h, 6, T0 + h)],
+    ]
+    path = write_feed(spark, folder, batches[:1])
+    spark.createDataFrame(batches[1], TRIPS).repartition(4).write.mode("append").parquet(path)
+    ids = sorted(r.trip_id for r in jobs.stream_dedup_trips(spark, folder).collect())
+    assert ids == [7, 8, 9]
