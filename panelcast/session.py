@@ -55,9 +55,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Output folder of one job; jobs over different inputs never share one."""
+    """Output folder of one job.
+
+    Jobs over different inputs never share one, and neither do library
+    versions: stored layouts and stream checkpoints written by an older
+    version are never mixed with a newer one's.
+    """
+    from panelcast import __version__
+
     base = f"{output_root(spark)}/{job}"
     if source is None:
         return base
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{source.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return f"{base}/{digest}"
