@@ -177,11 +177,20 @@ def load_model(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, data_dir: str, job: ForecastJob, cutoff: str, horizon_hours) -> str:
-    """Identifies a backtest by its input files, their row count and every setting."""
-    raw = spark.read.parquet(table_path(data_dir, job.table))
-    files = sorted(raw.inputFiles())
+    """Identifies a backtest by its input (path, size, file count, last change) and every setting.
+
+    Only file-system metadata is read, never the data, so the check costs
+    the same at any table size.
+    """
+    path = table_path(data_dir, job.table)
     text = json.dumps(
-        {"files": files, "rows": raw.count(), "job": repr(job), "cutoff": cutoff, "horizon": horizon_hours},
+        {
+            "input": path.rstrip("/"),
+            **store.content_signature(spark, path),
+            "job": repr(job),
+            "cutoff": cutoff,
+            "horizon": horizon_hours,
+        },
         sort_keys=True,
     )
     return hashlib.sha1(text.encode()).hexdigest()[:16]

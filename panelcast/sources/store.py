@@ -41,6 +41,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def content_signature(spark: SparkSession, path: str) -> dict:
+    """Size, file count and last change of a file or folder, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hadoop_path)
+    return {
+        "bytes": int(summary.getLength()),
+        "files": int(summary.getFileCount()),
+        "modified_ms": int(fs.getFileStatus(hadoop_path).getModificationTime()),
+    }
+
+
 def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
     """All commit records of a published table, or None when there are none yet."""
     if not path_exists(spark, _log_path(path)):
