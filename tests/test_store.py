@@ -43,3 +43,12 @@ def test_tags_select_a_run(spark):
     assert store.read_latest(spark, path, tag="a").count() == 2
     assert store.latest_commit(spark, path, tag="c") is None
     assert os.path.isdir(f"{path}/_log")
+
+
+def test_content_signature_changes_when_files_are_added(spark):
+    path = tempfile.mkdtemp(prefix="store-test-") + "/table"
+    spark.range(5).write.parquet(path)
+    before = store.content_signature(spark, path)
+    spark.range(5).write.mode("append").parquet(path)
+    after = store.content_signature(spark, path)
+    assert after["files"] > before["files"] and after["bytes"] > before["bytes"]
