@@ -7,6 +7,7 @@ write it under the session's shared folder (see ``panelcast.session``).
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
@@ -100,7 +101,8 @@ def build_and_store_panel(
 
     Raw and valid row counts are observed during the single scan that feeds
     the panel, and the panel row count during its write, so reporting them
-    costs no extra pass.
+    costs no extra pass; they are logged and kept in the table's commit
+    record.
     """
     rules = job.rules
     scan_obs, panel_obs = Observation("events"), Observation("panel")
@@ -112,7 +114,12 @@ def build_and_store_panel(
     counts = bucket_counts(valid_events(events, rules), rules.ts_col, rules.key_col)
     panel = densify(counts, rules.start, rules.end)
     panel = order_by_time(panel).observe(panel_obs, F.count(F.lit(1)).alias("panel_rows"))
-    path = store.publish(panel, out, tag=tag)
+    path = store.publish(
+        panel,
+        out,
+        tag=tag,
+        note=lambda: json.dumps({**scan_obs.get, **panel_obs.get}, sort_keys=True),
+    )
     seen, written = scan_obs.get, panel_obs.get
     build = PanelBuild(
         panel=spark.read.parquet(path),

@@ -25,6 +25,7 @@ COMMIT_LOG = T.StructType(
         T.StructField("data_path", T.StringType()),
         T.StructField("tag", T.StringType()),
         T.StructField("committed_ms", T.LongType()),
+        T.StructField("note", T.StringType()),
     ]
 )
 
@@ -83,12 +84,14 @@ def publish(
     version: int | None = None,
     tag: str = "",
     partition_by: list[str] | None = None,
+    note=None,
 ) -> str:
     """Write ``df`` as the next version of the table at ``path``; return its data folder.
 
     ``version`` pins the version number, which makes a replayed write (for
     example a re-run micro-batch) land on the same version instead of a new
-    one.
+    one.  ``note`` is stored in the commit record; a callable is called after
+    the data write, so it can report figures observed during the write.
     """
     spark = df.sparkSession
     if version is None:
@@ -99,8 +102,9 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data_path)
+    text = note() if callable(note) else note
     record = spark.createDataFrame(
-        [(int(version), data_path, tag, time.time_ns() // 1_000_000)], COMMIT_LOG
+        [(int(version), data_path, tag, time.time_ns() // 1_000_000, text)], COMMIT_LOG
     )
     record.coalesce(1).write.mode("append").json(_log_path(path))
     return data_path

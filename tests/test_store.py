@@ -52,3 +52,16 @@ def test_content_signature_changes_when_files_are_added(spark):
     spark.range(5).write.mode("append").parquet(path)
     after = store.content_signature(spark, path)
     assert after["files"] > before["files"] and after["bytes"] > before["bytes"]
+
+
+def test_panel_build_keeps_its_row_counts_in_the_commit_record(spark, root):
+    import json
+    import os
+
+    from panelcast.plans.prepare import build_and_store_panel
+
+    out = tempfile.mkdtemp(prefix="store-test-") + "/panel"
+    build = build_and_store_panel(spark, os.path.join(root, "sf0.001"), out)
+    note = json.loads(store.latest_commit(spark, out)["note"])
+    assert note == {"raw_rows": build.raw_rows, "valid_rows": build.valid_rows, "panel_rows": build.panel_rows}
+    assert build.panel_rows == build.panel.count()
