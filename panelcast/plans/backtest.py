@@ -3,9 +3,13 @@
 The feature table is checkpointed once (it feeds the split counts, the fit,
 the scoring and the metrics), the model is fitted on rows before the cutoff
 and scores every row from it on.  Forecasts below zero are clipped before
-scoring.  A run can store its artifacts: the fitted model with its input
-order and cutoff, the prediction table, the importance CSV and the metrics
-JSON document.
+scoring.
+
+``backtest_stage`` runs a backtest once per input and settings and stores
+its artifacts: the fitted model with its input order and cutoff, the
+prediction table, the importance CSV and the metrics JSON document.  The
+report jobs read those artifacts instead of fitting again, the way a
+dashboard reads what a training run left behind.
 """
 
 from __future__ import annotations
