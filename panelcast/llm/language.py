@@ -171,7 +171,14 @@ def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
     return [(text, lang) for lang, texts in sorted(found.items()) for _, text in sorted(texts)[:per_language]]
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], id_col: str, text_col: str) -> DataFrame:
+def identify(
+    docs: DataFrame,
+    model: tuple[list[str], np.ndarray, np.ndarray],
+    text_col: str,
+    keep: list[str],
+    names: tuple[str, str, str] = ("lang_pred", "score", "n_langs"),
+) -> DataFrame:
+    """The columns ``keep`` of each document, then prediction, score and number of languages under ``names``."""
     langs, weights, moves = model
 
     def label(texts: list[str | None]) -> Iterator[tuple[str, float, int]]:
@@ -196,17 +203,19 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], i
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch[1]), 0).to_numpy()) // (6 * MOST_WORDS)
+            texts = batch.column(len(keep))
+            sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy()) // (6 * MOST_WORDS)
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 if b > a:
-                    pred, score, n = zip(*label(batch[1][a:b].to_pylist()), strict=True)
-                    columns = [batch[0][a:b], pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.array(n, pa.int32())]
-                    yield pa.record_batch(columns, names=["id", "lang_pred", "score", "n_langs"])
+                    pred, score, n = zip(*label(texts[a:b].to_pylist()), strict=True)
+                    found = [pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.array(n, pa.int32())]
+                    yield pa.record_batch([*batch[a:b].columns[:-1], *found], names=[*keep, *names])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col))
-    return rows.mapInArrow(scan, f"id {id_type}, lang_pred string, score double, n_langs int").withColumnRenamed("id", id_col)
+    schema = docs.select(*keep).schema
+    for name, kind in zip(names, ("string", "double", "int"), strict=True):
+        schema = schema.add(name, kind)
+    return docs.select(*keep, F.col(text_col).alias("text_")).mapInArrow(scan, schema)
 
 
 def identify_languages(
@@ -228,13 +237,22 @@ def identify_languages(
     """
     labelled = docs if learn_from is None else docs.where(learn_from)
     model = train(training_sample(labelled, id_col, text_col, lang_col, per_language))
-    return identify(docs, model, id_col, text_col)
+    return identify(docs, model, text_col, [id_col])
 
 
-def with_language(docs: DataFrame, id_col: str = "doc_id", min_score: float = 0.5, **options) -> DataFrame:
+def with_language(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    min_score: float = 0.5,
+    per_language: int = 100,
+) -> DataFrame:
     """The documents that are mostly in one known language, with their own columns."""
-    known = identify_languages(docs, id_col, **options).where((F.col("lang_pred") != "und") & (F.col("score") >= min_score))
-    return docs.join(known.select(F.col(id_col).alias("known_id_")).distinct(), F.col(id_col) == F.col("known_id_"), "left_semi")
+    model = train(training_sample(docs, id_col, text_col, lang_col, per_language))
+    names = ("known_lang_", "known_score_", "known_n_")
+    found = identify(docs, model, text_col, docs.columns, names)
+    return found.where((F.col(names[0]) != "und") & (F.col(names[1]) >= min_score)).drop(*names)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
