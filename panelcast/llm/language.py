@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelcast.llm.common import LOWER, in_bucket, read_documents, utf8
 
@@ -212,9 +213,8 @@ def identify(
                     found = [pa.array(pred, pa.string()), pa.array(score, pa.float64()), pa.array(n, pa.int32())]
                     yield pa.record_batch([*batch[a:b].columns[:-1], *found], names=[*keep, *names])
 
-    schema = docs.select(*keep).schema
-    for name, kind in zip(names, ("string", "double", "int"), strict=True):
-        schema = schema.add(name, kind)
+    found = [StructField(n, t) for n, t in zip(names, (StringType(), DoubleType(), IntegerType()), strict=True)]
+    schema = StructType([*docs.select(*keep).schema, *found])
     return docs.select(*keep, F.col(text_col).alias("text_")).mapInArrow(scan, schema)
 
 

@@ -26,6 +26,7 @@ import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from panelcast.llm.common import read_documents
 
@@ -276,7 +277,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_co
 
     docs = docs.drop(ids_col)
     names = docs.columns
-    return docs.mapInArrow(scan, docs.schema.add(ids_col, "array<int>"))
+    return docs.mapInArrow(scan, StructType([*docs.schema, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
 def decode_ids(rows: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
