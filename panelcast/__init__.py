@@ -7,4 +7,4 @@ on a time holdout, and reports errors, importances and per-series views, all
 as Spark DataFrames.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

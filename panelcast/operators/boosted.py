@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class BoostedTreeSettings:
     def with_(self, **kw) -> "BoostedTreeSettings":
         return replace(self, **kw)
 
-    def regressor(self, features_col: str = "features", label_col: str = "label", max_bins=None) -> GBTRegressor:
+    def regressor(self, features_col: str = "features", label_col: str = "label") -> GBTRegressor:
         return GBTRegressor(
             featuresCol=features_col,
             labelCol=label_col,
@@ -64,7 +64,7 @@ class BoostedTreeSettings:
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(self.feature_sample),
             seed=self.seed,
-            maxBins=max_bins or self.max_bins,
+            maxBins=self.max_bins,
             checkpointInterval=self.checkpoint_interval,
             cacheNodeIds=self.cache_node_ids,
         )
@@ -78,24 +78,22 @@ def forecaster(
     inputs: Sequence[str],
     settings: BoostedTreeSettings,
     string_key: str | None = None,
-    key_count: int | None = None,
 ) -> Pipeline:
-    """The unfitted pipeline; with ``string_key`` that column enters as a category code."""
+    """The unfitted pipeline; with ``string_key`` that column enters as a number in alphabetical order."""
     stages = []
     cols = list(inputs)
-    max_bins = settings.max_bins
     if string_key is not None:
         code = key_code_column(string_key)
         stages.append(
             StringIndexer(
-                inputCol=string_key, outputCol=code, stringOrderType="alphabetAsc", handleInvalid="keep"
+                inputCol=string_key, outputCol=f"{string_key}_index", stringOrderType="alphabetAsc", handleInvalid="keep"
             )
         )
+        # A sum has no category metadata, so the code is split like any number and needs no bin for each key.
+        stages.append(SQLTransformer(statement=f"SELECT *, {string_key}_index + 0.0D AS {code} FROM __THIS__"))
         cols = [code if c == string_key else c for c in cols]
-        if key_count is not None:
-            max_bins = max(max_bins, key_count + 1)
     stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error"))
-    stages.append(settings.regressor(max_bins=max_bins))
+    stages.append(settings.regressor())
     return Pipeline(stages=stages)
 
 
@@ -109,10 +107,9 @@ def fit_forecaster(
     settings: BoostedTreeSettings = BoostedTreeSettings(),
     label: str = "demand",
     string_key: str | None = None,
-    key_count: int | None = None,
 ) -> PipelineModel:
     """Fit one global model over all series' training rows."""
-    pipe = forecaster(inputs, settings, string_key=string_key, key_count=key_count)
+    pipe = forecaster(inputs, settings, string_key=string_key)
     return pipe.fit(with_label(train, label))
 
 
@@ -120,7 +117,7 @@ def predict(model: PipelineModel, rows: DataFrame, out: str = "model_prediction"
     """Score rows in batch; forecasts below 0 become 0."""
     scored = model.transform(rows)
     return scored.withColumn(out, clip_nonnegative("raw_prediction")).drop(
-        "features", "raw_prediction", *[c for c in scored.columns if c.endswith("_code")]
+        "features", "raw_prediction", *[c for c in scored.columns if c.endswith(("_code", "_index"))]
     )
 
 

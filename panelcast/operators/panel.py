@@ -6,20 +6,19 @@ Plan shape, chosen for large inputs:
   rows first, so only one partial count per cell and task crosses the
   network, and a hot key is spread over its hours instead of landing in one
   task.
-* ``densify`` groups the counts by key alone (each key holds at most one
-  entry per hour of the period) and generates every hour of the period per
-  key with ``explode(sequence(...))``: no join, no second scan of the
-  events, and the grid is never larger than the panel itself.
+* ``densify`` puts each key's non-empty hours in order and lets every one of
+  them generate the empty hours up to the next with ``explode(sequence(...))``:
+  no join, no second scan of the events, and work in proportion to the panel.
 * The panel comes out hash partitioned by key.  Window functions over a
   series need exactly that, so lags and trailing means add no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import floor_hour, hour_sequence
+from panelcast.functions.time import floor_hour, hour_sequence, ntz, plus_hours
 from panelcast.operators.validation import EventRules, valid_events
 
 PANEL_COLUMNS = ["bucket_ts", "series_id", "demand"]
@@ -47,26 +46,23 @@ def series_hour_grid(keys: DataFrame, start, end) -> DataFrame:
 def densify(counts: DataFrame, start, end, keys: DataFrame | None = None) -> DataFrame:
     """Fill every (key, hour) cell of the period; cells without events get demand 0.
 
-    Each key's non-empty cells are gathered into one map (at most one entry
-    per hour of the period, however many events the key had), then the
-    period's hours are generated per key and looked up in it.  The result
-    is hash partitioned by ``series_id``, which the series windows reuse.
-    ``counts`` must hold only cells inside the period.  ``keys`` adds keys
-    without any count; by default the keys are those of ``counts``.
+    Each non-empty cell also gives the empty hours up to the key's next one, and a
+    key's first cell those from the start of the period.  The result is hash
+    partitioned by ``series_id``, which the series windows reuse.  ``counts`` must
+    hold only cells inside the period, each once.  ``keys`` adds keys without any
+    count; by default the keys are those of ``counts``.
     """
-    cells = counts.groupBy("series_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket_ts", "demand"))).alias("cells")
-    )
     if keys is not None:
-        cells = keys.select("series_id").distinct().join(cells, "series_id", "left")
-    filled = F.transform(
-        hour_sequence(start, end),
-        lambda h: F.struct(
-            h.alias("bucket_ts"),
-            F.coalesce(F.try_element_at(F.col("cells"), h), F.lit(0).cast("long")).alias("demand"),
-        ),
-    )
-    return cells.select("series_id", F.inline(filled)).select(*PANEL_COLUMNS)
+        silent = keys.select("series_id").distinct().join(list_series(counts), "series_id", "left_anti")
+        silent = silent.select(ntz(start).alias("bucket_ts"), "series_id", F.lit(0).cast("long").alias("demand"))
+        counts = counts.select(*PANEL_COLUMNS).unionByName(silent)
+    series = Window.partitionBy("series_id").orderBy("bucket_ts")
+    first = F.when(F.lag("bucket_ts").over(series).isNull(), ntz(start)).otherwise(F.col("bucket_ts"))
+    last = plus_hours(F.coalesce(F.lead("bucket_ts").over(series), ntz(end)), -1)
+    spans = counts.select("series_id", "demand", F.col("bucket_ts").alias("counted"), first.alias("first"), last.alias("last"))
+    hours = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("bucket_ts")
+    demand = F.when(F.col("bucket_ts") == F.col("counted"), F.col("demand")).otherwise(0).alias("demand")
+    return spans.select("series_id", "demand", "counted", hours).select("bucket_ts", "series_id", demand)
 
 
 def build_panel(events: DataFrame, rules: EventRules) -> DataFrame:

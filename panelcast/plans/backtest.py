@@ -83,15 +83,12 @@ def in_parallel(fn, items, max_workers: int = 4) -> list:
 
 
 def spread(df: DataFrame, rows: int, rows_per_task: int = 10_000) -> DataFrame:
-    """Spread training rows over the cluster's cores before fitting.
+    """Spread training rows over tasks before fitting, ``rows_per_task`` each.
 
-    Every tree level is one pass over all partitions, so partitions are
-    sized by rows (about ``rows_per_task`` each) and capped at the cores
-    available: a small table is not cut into thousands of tiny tasks, a
-    large one uses every core.
+    The fit samples rows per partition, so partitions depend on the rows alone:
+    the same rows give the same model whatever the cluster's size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(cores, -(-rows // rows_per_task))))
+    return df.repartition(max(1, -(-rows // rows_per_task)), "series_id", "bucket_ts")
 
 
 def metric_struct(actual: str, forecast: str):
@@ -126,8 +123,6 @@ def run_backtest(
     if horizon_hours is not None:
         in_test = in_test & (F.col("bucket_ts") < plus_hours(c, horizon_hours))
     counts = [F.count_if(F.col("bucket_ts") < c).alias("train"), F.count_if(in_test).alias("test")]
-    if job.string_key:
-        counts.append(F.approx_count_distinct("series_id", 0.01).alias("keys"))
     sizes = feats.agg(*counts).first()
     n_train, n_test = int(sizes["train"]), int(sizes["test"])
     if n_test == 0:
@@ -141,7 +136,6 @@ def run_backtest(
         job.inputs,
         job.model,
         string_key="series_id" if job.string_key else None,
-        key_count=int(sizes["keys"] * 1.05) + 1 if job.string_key else None,
     )
     preds = predict(model, seasonal_naive(test, job.season)).select(*PREDICTION_COLUMNS)
     preds = materialize(preds)

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from panelcast.functions.time import ntz
 from panelcast.operators.features import add_features, is_complete
-from panelcast.operators.panel import bucket_counts, densify, order_by_time, series_hour_grid
-from panelcast.operators.validation import tag_rejects, valid_events
+from panelcast.operators.panel import order_by_time, series_hour_grid
+from panelcast.operators.validation import tag_rejects
 from panelcast.plans import common
 from panelcast.plans.common import TRIPS_JOB, ForecastJob
 from panelcast.session import job_dir
@@ -99,34 +99,27 @@ def build_and_store_panel(
 ) -> PanelBuild:
     """Build the dense panel from raw events and publish it, written in (hour, key) order.
 
-    Raw and valid row counts are observed during the single scan that feeds
-    the panel, and the panel row count during its write, so reporting them
-    costs no extra pass; they are logged and kept in the table's commit
-    record.
+    The total demand of the panel is the number of valid events, so it is observed
+    with the panel's rows while they are written.  All events are counted without
+    reading a column.  The counts are logged and kept in the table's commit record.
     """
-    rules = job.rules
-    scan_obs, panel_obs = Observation("events"), Observation("panel")
-    events = common.read_events(spark, data_dir, job).observe(
-        scan_obs,
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(rules.is_valid()).alias("valid_rows"),
+    written = Observation("panel")
+    panel = order_by_time(common.panel(spark, data_dir, job)).observe(
+        written, F.count(F.lit(1)).alias("panel_rows"), F.sum("demand").alias("valid_rows")
     )
-    counts = bucket_counts(valid_events(events, rules), rules.ts_col, rules.key_col)
-    panel = densify(counts, rules.start, rules.end)
-    panel = order_by_time(panel).observe(panel_obs, F.count(F.lit(1)).alias("panel_rows"))
+    raw_rows = read_raw(spark, data_dir, job.table).count()
     path = store.publish(
         panel,
         out,
         tag=tag,
-        note=lambda: json.dumps({**scan_obs.get, **panel_obs.get}, sort_keys=True),
+        note=lambda: json.dumps({"raw_rows": raw_rows, **written.get}, sort_keys=True),
     )
-    seen, written = scan_obs.get, panel_obs.get
     build = PanelBuild(
         panel=spark.read.parquet(path),
         path=path,
-        raw_rows=int(seen["raw_rows"]),
-        valid_rows=int(seen["valid_rows"]),
-        panel_rows=int(written["panel_rows"]),
+        raw_rows=raw_rows,
+        valid_rows=int(written.get["valid_rows"] or 0),
+        panel_rows=int(written.get["panel_rows"]),
     )
     log.info(
         "panel %s: raw=%d valid=%d panel=%d", out, build.raw_rows, build.valid_rows, build.panel_rows
@@ -134,36 +127,35 @@ def build_and_store_panel(
     return build
 
 
-def hourly_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free hourly pickups per zone over the month, stored and read back."""
-    out = job_dir(spark, "hourly_demand_panel", data_dir)
-    return build_and_store_panel(spark, data_dir, out).panel
+def hourly_demand_panel(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
+    """Gap-free hourly pickups per zone over the period, stored and read back.
+
+    Panels with other settings than the default month and zones are stored apart.
+    """
+    source = data_dir if job == TRIPS_JOB else f"{data_dir}|{job}"
+    out = job_dir(spark, "hourly_demand_panel", source)
+    return build_and_store_panel(spark, data_dir, out, job).panel
 
 
 def panel_row_audit(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
     """Row counts at each stage: raw, valid, panel, feature, training and test rows.
 
-    One scan and one action: raw and valid rows are observed on the scan
-    that feeds the panel, and a single aggregation over the feature columns
-    (warm-up rows still in) counts panel rows, complete feature rows and
-    their split at the cutoff.
+    A single aggregation over the feature columns (warm-up rows still in) counts
+    panel rows, their total demand, which is the number of valid events, complete
+    feature rows and their split at the cutoff.
     """
-    rules = job.rules
-    scan = Observation("audit")
-    events = common.read_events(spark, data_dir, job).observe(
-        scan, F.count(F.lit(1)).alias("raw_rows"), F.count_if(rules.is_valid()).alias("valid_rows")
-    )
-    panel = densify(bucket_counts(valid_events(events, rules), rules.ts_col, rules.key_col), rules.start, rules.end)
+    panel = common.panel(spark, data_dir, job)
     feats = add_features(panel, job.lags, job.windows)
     complete = is_complete(feats)
     c = ntz(job.cutoff)
     row = feats.agg(
+        F.coalesce(F.sum("demand"), F.lit(0)).alias("valid_rows"),
         F.count(F.lit(1)).alias("panel_rows"),
         F.count_if(complete).alias("feature_rows"),
         F.count_if(complete & (F.col("bucket_ts") < c)).alias("training_rows"),
         F.count_if(complete & (F.col("bucket_ts") >= c)).alias("testing_rows"),
     ).first()
-    counts = {**scan.get, **row.asDict()}
+    counts = {"raw_rows": read_raw(spark, data_dir, job.table).count(), **row.asDict()}
     cols = ["raw_rows", "valid_rows", "panel_rows", "feature_rows", "training_rows", "testing_rows"]
     schema = T.StructType([T.StructField(name, T.LongType()) for name in cols])
     return spark.createDataFrame([tuple(int(counts[name]) for name in cols)], schema)

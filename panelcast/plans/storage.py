@@ -26,7 +26,7 @@ from panelcast.plans import common, evaluate, prepare
 from panelcast.plans.common import TRIPS_JOB, ForecastJob
 from panelcast.session import job_dir
 from panelcast.sources import store
-from panelcast.sources.panel_store import merge_cells, read_panel
+from panelcast.sources.panel_store import merge_cells, read_panel, write_version
 from panelcast.sources.tables import read_trips
 
 PANEL_SCHEMA = T.StructType(
@@ -89,7 +89,7 @@ def panel_by_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel with one folder per calendar day and read the whole table back."""
     path = f"{job_dir(spark, 'panel_by_day_partitions', data_dir)}/panel"
     dated = with_bucket_date(common.panel(spark, data_dir))
-    store.write_parquet(dated.repartition("bucket_date"), path, partition_by=["bucket_date"])
+    store.write_parquet(dated.hint("rebalance", "bucket_date"), path, partition_by=["bucket_date"])
     return read_panel_days(spark, path)
 
 
@@ -152,9 +152,9 @@ LATE_SPLIT = "2025-01-29 00:00:00"
 def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT) -> DataFrame:
     """Build the panel from trips received before ``split``, then merge in the later ones.
 
-    The first panel is stored with one folder per day.  Counts of the later
-    trips are added to the cells they touch, and only those days' folders
-    are rewritten; a zone first seen in them gets all hours of the period.
+    Counts of the later trips are added to the cells they touch, which are stored
+    as a second version beside the first; a zone first seen in them gets all hours
+    of the period.
     """
     rules = TRIPS_JOB.rules
     path = f"{job_dir(spark, 'late_trip_panel_upsert', data_dir)}/panel"
@@ -162,7 +162,7 @@ def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT)
     received = F.col("ingest_ts") < ntz(split)
     early = bucket_counts(valid_events(trips.where(received), rules), rules.ts_col, rules.key_col)
     first = with_bucket_date(densify(early, rules.start, rules.end)).withColumn("changed", F.lit(False))
-    store.write_parquet(first.repartition("bucket_date"), path, partition_by=["bucket_date"])
+    write_version(first, path, 0)
     late = bucket_counts(valid_events(trips.where(~received), rules), rules.ts_col, rules.key_col)
-    merge_cells(spark, path, late, rules.start, rules.end, additive=True)
+    merge_cells(spark, path, late, rules.start, rules.end, additive=True, version=1)
     return read_panel(spark, path).select(*PANEL_COLUMNS, "changed")

@@ -1,45 +1,53 @@
-"""A dense panel stored with one folder per calendar day, updated in place by day.
+"""Stored tables that are updated by adding versions.
 
-Late or streaming updates touch few days, so a merge rewrites only the day
-folders that hold a changed cell (dynamic partition overwrite) and leaves the
-others as they are.  The panel's key set is read from a single day folder,
-since every key has a row in every hour of the period.
+Every update writes its rows under a version number of its own, and readers take
+the newest row of each key.  Nothing that is stored is touched, so a job that
+stops midway leaves the table as it was, and when it runs again its version
+replaces whatever it had written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import parse_bound
+from panelcast.functions.time import ntz
 from panelcast.operators.panel import PANEL_COLUMNS, list_series, series_hour_grid
 from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources.store import path_exists
 
 STORED_COLUMNS = ["bucket_date", *PANEL_COLUMNS, "changed"]
+CELL = ["bucket_date", "bucket_ts", "series_id"]
 
 
-def schema_for(key_type: str = "bigint") -> str:
-    return f"bucket_ts timestamp_ntz, series_id {key_type}, demand bigint, changed boolean, bucket_date date"
+def write_version(df: DataFrame, path: str, version: int, day_col: str = "bucket_date") -> None:
+    """Store rows as one version, with a folder for each day; a rerun replaces that version only."""
+    df.write.mode("overwrite").partitionBy(day_col).parquet(f"{path}/version={version}")
 
 
-def read_panel(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
-    """The stored panel (empty when nothing has been written yet)."""
+def read_versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All stored rows with their ``version``, or those of versions below ``before``."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema_for(key_type)).select(*STORED_COLUMNS)
-    return spark.read.schema(schema_for(key_type)).parquet(path).select(*STORED_COLUMNS)
+        return spark.createDataFrame([], f"{schema}, version int")
+    rows = spark.read.schema(f"{schema}, version int").parquet(path)
+    return rows if before is None else rows.where(F.col("version") < before)
+
+
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the highest version for each key."""
+    values = [c for c in rows.columns if c not in {*keys, "version"}]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("newest")).select(*keys, "newest.*")
 
 
-def write_days(df: DataFrame, path: str) -> None:
-    """Replace the day folders present in ``df``; other days are kept."""
-    (
-        df.select(*STORED_COLUMNS)
-        .repartition("bucket_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket_date")
-        .parquet(path)
-    )
+def schema_for(key_type: str = "bigint") -> str:
+    return f"bucket_ts timestamp_ntz, series_id {key_type}, demand bigint, changed boolean, bucket_date date"
+
+
+def read_panel(spark: SparkSession, path: str, key_type: str = "bigint", before: int | None = None) -> DataFrame:
+    """The stored panel (empty when nothing has been written yet)."""
+    return newest(read_versions(spark, path, schema_for(key_type), before), CELL).select(*STORED_COLUMNS)
 
 
 def merge_cells(
@@ -49,45 +57,28 @@ def merge_cells(
     start,
     end,
     additive: bool,
+    version: int,
     key_type: str = "bigint",
 ) -> None:
-    """Merge (bucket_ts, series_id, demand) cell updates into the stored panel.
+    """Merge (bucket_ts, series_id, demand) cell updates into the stored panel as ``version``.
 
-    ``additive`` adds the update to the stored demand (counts of late
-    events); otherwise the update replaces it (new running totals).  Cells
-    whose demand changes and every cell of a key new to the panel get
-    ``changed = true``; a new key gets all hours of the period, zero where
-    it has no update.  Updates must lie inside the period.
+    ``additive`` adds the update to the stored demand (counts of late events);
+    otherwise the update replaces it (new running totals).  Only updated cells are
+    written, and for a key new to the panel every hour of the period, zero where it
+    has no update.  Cells whose demand changes and all cells of new keys get
+    ``changed = true``.  Updates must lie inside the period.
     """
     ensure_checkpoint_dir(spark)
-    updates = updates.select(*PANEL_COLUMNS).checkpoint(eager=True)
-    stored = read_panel(spark, path, key_type)
-    first_day = parse_bound(start).date()
-    old_keys = list_series(stored.where(F.col("bucket_date") == F.lit(first_day)))
-    new_keys = list_series(updates).join(old_keys, "series_id", "left_anti").checkpoint(eager=True)
-    new_rows = (
-        series_hour_grid(new_keys, start, end)
-        .withColumn("demand", F.lit(0).cast("long"))
-        .withColumn("changed", F.lit(True))
-        .withColumn("bucket_date", F.to_date("bucket_ts"))
-    )
-    if new_keys.isEmpty():
-        days = [r[0] for r in updates.select(F.to_date("bucket_ts")).distinct().collect()]
-        current = stored.where(F.col("bucket_date").isin(days))
-    else:
-        current = stored
-    current = current.unionByName(new_rows.select(*STORED_COLUMNS))
-    change = updates.select("series_id", "bucket_ts", F.col("demand").alias("update"))
-    joined = current.join(change, ["series_id", "bucket_ts"], "left")
-    if additive:
-        demand = F.col("demand") + F.coalesce("update", F.lit(0).cast("long"))
-    else:
-        demand = F.coalesce("update", F.col("demand"))
-    merged = joined.select(
-        "bucket_date",
-        "bucket_ts",
-        "series_id",
-        demand.alias("demand"),
-        (F.col("changed") | (demand != F.col("demand"))).alias("changed"),
-    )
-    write_days(merged.checkpoint(eager=True), path)
+    updates = updates.select("series_id", "bucket_ts", F.col("demand").alias("update")).checkpoint()
+    days = [r[0] for r in updates.select(F.to_date("bucket_ts")).distinct().collect()]
+    stored = read_panel(spark, path, key_type, before=version)
+    old_keys = list_series(stored.where((F.col("bucket_date") == F.to_date(ntz(start))) & (F.col("bucket_ts") == ntz(start))))
+    new_keys = list_series(updates).join(old_keys, "series_id", "left_anti")
+    old = stored.where(F.col("bucket_date").isin(days)).join(updates, ["series_id", "bucket_ts"])
+    new = series_hour_grid(new_keys, start, end).join(updates, ["series_id", "bucket_ts"], "left")
+    new = new.withColumns({"demand": F.lit(0).cast("long"), "changed": F.lit(True), "bucket_date": F.to_date("bucket_ts")})
+    before = F.col("demand") if additive else F.lit(0)
+    demand = F.when(F.col("update").isNull(), F.col("demand")).otherwise(before + F.col("update")).cast("long")
+    changed = F.col("changed") | (demand != F.col("demand"))
+    merged = old.unionByName(new).select("bucket_date", "bucket_ts", "series_id", demand.alias("demand"), changed.alias("changed"))
+    write_version(merged, path, version)

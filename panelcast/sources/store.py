@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isFile())
+
+
 def content_signature(spark: SparkSession, path: str) -> dict:
     """Size, file count and last change of a file or folder, from file-system metadata only."""
     jvm = spark.sparkContext._jvm

@@ -5,10 +5,9 @@ order.  Each job keeps its progress in a checkpoint folder, so stopping and
 restarting it neither loses nor repeats input.
 
 Aggregating jobs keep running per-key aggregates in Spark's state store
-(``outputMode("update")``), and each micro-batch upserts the changed keys
-into a day-partitioned stored table with ``foreachBatch``.  The batch holds
-absolute totals, so a batch replayed after a failure rewrites the same
-values instead of counting twice.
+(``outputMode("update")``), and ``foreachBatch`` stores each micro-batch's
+changed keys as a version of its own.  The batch holds absolute totals, so a
+batch replayed after a failure replaces its version with the same values.
 """
 
 from __future__ import annotations
@@ -18,26 +17,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import as_event_time, floor_hour, plus_hours
+from panelcast.functions.time import floor_hour, plus_hours
 from panelcast.operators.validation import EventRules
 from panelcast.plans.common import materialize
 from panelcast.sources import store
+from panelcast.sources.panel_store import newest, read_versions, write_version
 from panelcast.sources.tables import SCHEMAS, table_path
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None, files_per_batch: int = 1
-) -> DataFrame:
-    """A raw table as a stream, with its declared schema; ``files_per_batch`` files per micro-batch.
+#: About how much a micro-batch reads.
+BATCH_BYTES_CONF = "panelcast.stream.batch.bytes"
+
+
+def read_feed(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A raw table as a stream, with its declared schema.
+
+    A micro-batch takes files up to ``panelcast.stream.batch.bytes`` (1 GB unless
+    set), so a feed of many small files runs in few batches.
 
     A table stored as a folder of files is streamed from that folder.  A
     table stored as one file is streamed from its parent folder with a
     file-name filter, since a file stream always watches a folder.
     """
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, "1g"))
+    if store.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         df = reader.option("pathGlobFilter", name).parquet(folder)
     else:
@@ -45,42 +49,22 @@ def read_feed(
     return df.select(*columns) if columns else df
 
 
-def upsert_by_key(
-    path: str,
-    keys: Sequence[str],
-    after: Callable[[SparkSession, DataFrame, int], None] | None = None,
-    day_col: str = "bucket_date",
+def store_totals(
+    path: str, after: Callable[[SparkSession, DataFrame, int], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces the rows of changed keys in a day-partitioned table.
-
-    Update mode hands each batch the new totals of the keys it changed.
-    Only the day folders those keys fall in are read and rewritten (dynamic
-    partition overwrite), so a batch costs what it touches, not the whole
-    table.  Totals are absolute, so a replayed batch writes the same values
-    again and nothing is counted twice.  ``after`` receives the batch's
-    changed rows, for tables kept in step with this one.
+    """A ``foreachBatch`` function that stores the new totals of the keys a batch changed.
+
+    A batch costs what it changed and touches nothing that is stored.  ``after``
+    receives the changed rows and the batch's number, for tables kept in step with
+    this one.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch if day_col in batch.columns else batch.withColumn(day_col, F.to_date("bucket_ts"))
-        updates = materialize(updates)
-        days = [r[0] for r in updates.select(day_col).distinct().collect()]
-        if days and store.path_exists(spark, path):
-            current = spark.read.schema(updates.schema).parquet(path).where(F.col(day_col).isin(days))
-            merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        (
-            materialize(merged)
-            .repartition(day_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col)
-            .parquet(path)
-        )
+        updates = batch if "bucket_date" in batch.columns else batch.withColumn("bucket_date", F.to_date("bucket_ts"))
+        updates = updates if after is None else materialize(updates)
+        write_version(updates, path, batch_id)
         if after is not None:
-            after(spark, updates, batch_id + 1)
+            after(batch.sparkSession, updates, batch_id)
 
     return apply
 
@@ -103,25 +87,14 @@ def hourly_count_stream(
     """Running counts of valid events per (hour, key).
 
     With ``allowed_lateness_hours`` an event counts only when it arrived
-    (``arrival_col``) before its hour's end plus that many hours; the test is
-    made per event, so it does not depend on batch boundaries.  The
-    watermark then only frees state: an hour's state is dropped once events
-    from more than the allowed lateness later have been seen.  That holds
-    exactly when the feed arrives in arrival-time order and no event arrives
-    before it happened.
+    (``arrival_col``) before its hour's end plus that many hours.  The test is made
+    per event, so it does not depend on how the feed is cut or ordered.  The period
+    bounds the state to one count per key and hour.
     """
     valid = events.where(rules.is_valid()).withColumn("bucket_ts", floor_hour(F.col(rules.ts_col)))
-    keys = ["bucket_ts", F.col(rules.key_col).alias("series_id")]
     if allowed_lateness_hours is not None:
-        deadline = plus_hours(F.col("bucket_ts"), allowed_lateness_hours + 1)
-        valid = (
-            valid.where(F.col(arrival_col) < deadline)
-            .withColumn("event_hour", as_event_time(F.col("bucket_ts")))
-            .withWatermark("event_hour", f"{allowed_lateness_hours + 1} hours")
-        )
-        keys = ["event_hour"] + keys
-    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("demand"))
-    return counts.select("bucket_ts", "series_id", "demand")
+        valid = valid.where(F.col(arrival_col) < plus_hours(F.col("bucket_ts"), allowed_lateness_hours + 1))
+    return valid.groupBy("bucket_ts", F.col(rules.key_col).alias("series_id")).agg(F.count(F.lit(1)).alias("demand"))
 
 
 def maintain_counts(
@@ -132,7 +105,6 @@ def maintain_counts(
     out: str,
     allowed_lateness_hours: int | None = None,
     after: Callable[[SparkSession, DataFrame, int], None] | None = None,
-    files_per_batch: int = 1,
     checkpoint: str | None = None,
 ) -> str:
     """Stream the feed into a stored (hour, key) count table at ``out``/counts; return its path.
@@ -141,12 +113,10 @@ def maintain_counts(
     real output is a table kept in step by ``after`` put it inside that one.
     """
     cols = [rules.ts_col, rules.key_col] + (["ingest_ts"] if allowed_lateness_hours is not None else [])
-    events = read_feed(spark, data_dir, table, cols, files_per_batch)
+    events = read_feed(spark, data_dir, table, cols)
     counts = hourly_count_stream(events, rules, allowed_lateness_hours)
     path = f"{out}/counts"
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        upsert_by_key(path, ["bucket_ts", "series_id"], after)
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_totals(path, after))
     run_to_end(writer, checkpoint or f"{path}/_checkpoint")
     return path
 
@@ -154,4 +124,4 @@ def maintain_counts(
 def read_counts(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
     """The stored counts of a count stream (empty before its first batch)."""
     schema = f"bucket_ts timestamp_ntz, series_id {key_type}, demand bigint, bucket_date date"
-    return spark.read.schema(schema).parquet(path).select("bucket_ts", "series_id", "demand")
+    return newest(read_versions(spark, path, schema), ["bucket_ts", "series_id"]).select("bucket_ts", "series_id", "demand")

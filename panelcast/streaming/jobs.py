@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import as_event_time, floor_hour, ntz, plus_hours
+from panelcast.functions.time import floor_hour, ntz, plus_hours
 from panelcast.operators.features import add_lags
-from panelcast.plans.common import DISPATCH_JOB, TRIPS_JOB
+from panelcast.plans.common import DISPATCH_JOB, TRIPS_JOB, materialize
 from panelcast.session import job_dir
 from panelcast.sources import store
-from panelcast.sources.panel_store import merge_cells, read_panel
-from panelcast.streaming.feeds import maintain_counts, read_counts, read_feed, run_to_end, upsert_by_key
+from panelcast.sources.panel_store import merge_cells, newest, read_panel, read_versions, write_version
+from panelcast.streaming.feeds import maintain_counts, read_counts, read_feed, run_to_end, store_totals
 
 ALLOWED_LATENESS_HOURS = 96
 
@@ -32,31 +34,31 @@ def stream_dispatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counts(spark, path, key_type="string")
 
 
-def stream_dedup_trips(spark: SparkSession, data_dir: str, copy_delay: str = "1 hour") -> DataFrame:
-    """Deliver each trip_id once: drop re-sent copies from the stream and append the rest.
+def append_unique(path: str, key: str, arrival_col: str, schema: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores rows whose key isn't stored yet.
 
-    Copies of a record are identical, arrival time included, so a trip id
-    only needs to be remembered until the watermark on the arrival time has
-    passed it by ``copy_delay``; state stays bounded however long the feed
-    runs.  The dedup is salted: the first pass drops copies per (trip id,
-    input partition), which spreads even a trip id holding a large share of
-    all rows over every input partition; the second pass per trip id then
-    sees at most one row per partition.  The Parquet file sink commits each
-    batch through its own log, so a restart never appends a batch twice.
+    Copies of a record are identical, so they have the same arrival date, and only
+    the stored keys of the batch's dates are looked up.  Each batch is a version of
+    its own, compared with earlier ones only; a replayed batch replaces itself.
     """
-    out = job_dir(spark, "stream_dedup_trips", data_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        unique = materialize(batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrival_col)))
+        dates = [r[0] for r in unique.select("arrival_date").distinct().collect()]
+        stored = read_versions(batch.sparkSession, path, schema, before=batch_id).where(F.col("arrival_date").isin(dates))
+        write_version(unique.join(stored.select(key), key, "left_anti"), path, batch_id, "arrival_date")
+
+    return apply
+
+
+def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each trip_id once, in whatever order and batches the feed arrives."""
+    path = f"{job_dir(spark, 'stream_dedup_trips', data_dir)}/trips"
     trips = read_feed(spark, data_dir, "trips")
-    unique = (
-        trips.withColumn("arrival", as_event_time(F.col("ingest_ts")))
-        .withColumn("salt", F.spark_partition_id())
-        .withWatermark("arrival", copy_delay)
-        .dropDuplicatesWithinWatermark(["trip_id", "salt"])
-        .dropDuplicatesWithinWatermark(["trip_id"])
-        .drop("arrival", "salt")
-    )
-    writer = unique.writeStream.format("parquet").outputMode("append").option("path", f"{out}/trips")
-    run_to_end(writer, f"{out}/trips/_checkpoint")
-    return spark.read.parquet(f"{out}/trips").select(*trips.columns)
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in trips.schema]
+    schema = ", ".join([*columns, "arrival_date date"])
+    run_to_end(trips.writeStream.foreachBatch(append_unique(path, "trip_id", "ingest_ts", schema)), f"{path}/_checkpoint")
+    return read_versions(spark, path, schema).select(*trips.columns)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +82,10 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(late_us).alias("max_lateness_us"),
     )
     path = f"{out}/lateness"
-    writer = stats.writeStream.outputMode("update").foreachBatch(upsert_by_key(path, ["series_id", "bucket_date"]))
+    writer = stats.writeStream.outputMode("update").foreachBatch(store_totals(path))
     run_to_end(writer, f"{path}/_checkpoint")
     schema = "series_id bigint, valid_trips bigint, late_trips bigint, max_lateness_us bigint, bucket_date date"
-    return spark.read.schema(schema).parquet(path).select(
+    return newest(read_versions(spark, path, schema), ["series_id", "bucket_date"]).select(
         "series_id",
         "bucket_date",
         "valid_trips",
@@ -95,16 +97,16 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free hourly panel kept current from the trip stream.
 
-    Each micro-batch's changed cells are merged into a day-partitioned
-    panel: only the days they fall in are rewritten, and a zone seen for the
-    first time gets every hour of the period, zero-filled back to the start.
+    Each micro-batch's changed cells are added to the stored panel as a new
+    version, and a zone seen for the first time gets every hour of the period,
+    zero-filled back to the start.
     """
     rules = TRIPS_JOB.rules
     out = job_dir(spark, "stream_dense_panel", data_dir)
     panel_path = f"{out}/panel"
 
     def merge(s: SparkSession, updates: DataFrame, version: int) -> None:
-        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False)
+        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False, version=version)
 
     maintain_counts(spark, data_dir, "trips", rules, out, after=merge, checkpoint=f"{panel_path}/_checkpoint")
     return read_panel(spark, panel_path).select("bucket_ts", "series_id", "demand")
@@ -145,7 +147,7 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     panel_path, score_path = f"{out}/panel", f"{out}/scores"
 
     def rescore(s: SparkSession, updates: DataFrame, version: int) -> None:
-        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False)
+        merge_cells(s, panel_path, updates, rules.start, rules.end, additive=False, version=version)
         panel = read_panel(s, panel_path).select("bucket_ts", "series_id", "demand")
         store.publish(running_baseline_error(panel), score_path, version=version)
 

@@ -18,11 +18,11 @@ def test_validity_filters_and_projection_reach_the_scan(spark, root):
     assert "ReadSchema: struct<pickup_ts:timestamp_ntz,pickup_zone:bigint>" in text
 
 
-def test_features_scan_once_and_use_one_window(spark, root):
+def test_features_scan_once_and_add_no_shuffle(spark, root):
     feats = common.features(spark, os.path.join(root, "sf0.001"))
     text = plan_text(feats)
     assert text.count("FileScan parquet") == 1
-    assert text.count("Window [") == 1
+    assert text.count("Window [") == 2  # one fills the gaps, one has all features
     assert text.count("Exchange hashpartitioning") == 2
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
@@ -50,3 +50,8 @@ def test_panel_does_not_depend_on_the_session_time_zone(spark, root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == ny
+
+
+def test_the_period_reaches_the_panels_scan(spark, root):
+    text = plan_text(common.panel(spark, os.path.join(root, "sf0.001")))
+    assert "GreaterThanOrEqual(pickup_ts,2025-01-01T00:00)" in text.split("PushedFilters")[1]

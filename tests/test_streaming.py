@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.sources.tables import TRIPS
@@ -17,6 +18,13 @@ from panelcast.streaming import jobs
 T0 = dt.datetime(2025, 1, 10)
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(spark):
+    spark.conf.set("panelcast.stream.batch.bytes", "1")
+    yield
+    spark.conf.unset("panelcast.stream.batch.bytes")
+
+
 def trip(i, pickup, zone, ingest):
     return (i, 1, pickup, pickup, zone, zone, 1.0, 1.0, 1, 1.0, 0.0, 1.0, "N", ingest)
 
@@ -98,3 +106,18 @@ def test_a_hot_copy_group_is_delivered_once(spark):
     spark.createDataFrame(batches[1], TRIPS).repartition(4).write.mode("append").parquet(path)
     ids = sorted(r.trip_id for r in jobs.stream_dedup_trips(spark, folder).collect())
     assert ids == [7, 8, 9]
+
+
+def test_results_do_not_depend_on_how_the_feed_is_cut(spark):
+    """Files far out of arrival order give the same counts and trips as a single one."""
+    h = dt.timedelta(hours=1)
+    rows = [trip(i, T0 + (i * 37 % 300) * h, 1 + i % 3, T0 + (i * 37 % 300 + 2) * h) for i in range(120)] * 2
+    found = []
+    for files in (1, 4, 16):
+        folder = tempfile.mkdtemp(prefix="stream-test-")
+        write_feed(spark, folder, [rows[i::files] for i in range(files)])
+        counts = sorted(map(tuple, jobs.stream_hourly_counts(spark, folder).collect()))
+        ids = sorted(r.trip_id for r in jobs.stream_dedup_trips(spark, folder).collect())
+        assert sum(c[2] for c in counts) == 240 and ids == list(range(120))
+        found.append(counts)
+    assert found[0] == found[1] == found[2]
