@@ -3,7 +3,7 @@
 Within ``max_edits`` edits, a line cut into ``max_edits + 1`` segments keeps at
 least one segment whole.  So each distinct line is indexed under its segments and
 looks up the substrings of its own that could be a segment of a line of equal or
-smaller length.  Lines that meet there are compared by their words' parity first
+smaller length.  Lines that meet there are compared by their letters' parity first
 and then by a bit-parallel edit distance that only follows a band around the
 diagonal.
 """
@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import GAP, read_documents, salted_join
+from panelcast.llm.common import materialize, read_documents, salted_join
 
-#: The powers of two, as signed numbers.
-BITS = [1 << i if i < 63 else -(1 << 63) for i in range(64)]
+#: Letters whose counts are compared before two lines are.
+LETTERS = "abcdefghijklmnopqrstuvwy"
 
 
-def word_parity(line: Column) -> Column:
-    """64 bits that turn with each word; an edit changes three words at most."""
-    start = F.lit(0).cast("long")
-    return F.aggregate(F.split(line, GAP), start, lambda bits, w: bits.bitwiseXOR(F.get(F.lit(BITS), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))))
+def letter_parity(line: Column) -> Column:
+    """A bit for each letter that occurs an odd number of times; an edit turns two at most."""
+    size = F.octet_length(line)
+    odd = [((size - F.octet_length(F.replace(line, F.lit(c)))) % 2) * (1 << i) for i, c in enumerate(LETTERS)]
+    return sum(odd[1:], odd[0])
 
 
 def segments(n: Column, count: int) -> list[tuple[Column, Column]]:
@@ -36,13 +37,13 @@ def segments(n: Column, count: int) -> list[tuple[Column, Column]]:
     return found
 
 
-def segment_keys(line: Column, n: Column, max_edits: int) -> Column:
+def segment_keys(line: Column, n: Column, max_edits: int) -> list[Column]:
     """The keys under which a line is indexed."""
     parts = enumerate(segments(n, max_edits + 1))
-    return F.array(*[F.xxhash64(F.substring(line, at, size), n, F.lit(i)) for i, (at, size) in parts])
+    return [F.xxhash64(F.substring(line, at, size), n, F.lit(i)) for i, (at, size) in parts]
 
 
-def probe_keys(line: Column, n: Column, max_edits: int) -> Column:
+def probe_keys(line: Column, n: Column, max_edits: int) -> list[Column]:
     """The keys of all segments that a line of equal or smaller length could share with this one.
 
     Segment i stands at most i places off, counted from the left, and as many as
@@ -55,7 +56,7 @@ def probe_keys(line: Column, n: Column, max_edits: int) -> Column:
             behind = max_edits - i
             for off in range(max(-i, less - behind), min(i, less + behind) + 1):
                 keys.append(F.xxhash64(F.substring(line, at + off, length), size, F.lit(i)))
-    return F.array(*keys)
+    return keys
 
 
 def edits_within(longer: Column, shorter: Column, most: int) -> Column:
@@ -88,7 +89,7 @@ def edits_within(longer: Column, shorter: Column, most: int) -> Column:
 
             def following(c: Column) -> Column:
                 down = F.shiftright(c["d0"], 1)
-                last = F.get(F.lit(BITS[: band - 1][::-1]), F.greatest(i - on_diagonal, F.lit(0)))
+                last = F.get(F.lit([1 << i for i in reversed(range(band - 1))]).cast("array<long>"), F.greatest(i - on_diagonal, F.lit(0)))
                 grown = F.when(i < on_diagonal, (c["d0"].bitwiseAND(F.lit(top)) == 0).cast("int")).otherwise(
                     (c["hp"].bitwiseAND(last) != 0).cast("int") - (c["hn"].bitwiseAND(last) != 0).cast("int")
                 )
@@ -107,15 +108,26 @@ def edits_within(longer: Column, shorter: Column, most: int) -> Column:
 
 
 def near_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
-    """(later): lines near another one that occurs first."""
+    """(later): lines near another one that occurs first.
+
+    Most segments occur in one line only.  Just the lines that share one are looked
+    at further, so letters are counted and texts compared for few of them.
+    """
     n = F.char_length("line")
-    rows = distinct.select("h", "first", "line", n.alias("n"), word_parity(F.col("line")).alias("parity"))
-    index = rows.select("h", "parity", F.explode(segment_keys(F.col("line"), F.col("n"), max_edits)).alias("key"))
-    probes = rows.select(F.col("h").alias("h2"), F.col("parity").alias("parity2"), F.explode(probe_keys(F.col("line"), F.col("n"), max_edits)).alias("key"))
-    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 3 * max_edits
-    pairs = index.join(probes, (index["key"] == probes["key"]) & (F.col("h") != F.col("h2")) & close).select("h", "h2").distinct()
-    shorter = distinct.select("h", F.col("line").alias("a"), F.col("first").alias("first_a"))
-    longer = distinct.select(F.col("h").alias("h2"), F.col("line").alias("b"), F.col("first").alias("first_b"))
+    keys = [(k, True) for k in segment_keys(F.col("line"), F.col("n"), max_edits)]
+    keys += [(k, False) for k in probe_keys(F.col("line"), F.col("n"), max_edits)]
+    entries = F.explode(F.array(*[F.struct(k.alias("key"), F.lit(own).alias("own")) for k, own in keys])).alias("e")
+    entries = distinct.select("h", "line", n.alias("n")).select("h", entries).select("h", "e.key", "e.own").repartition("key")
+    shared = entries.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most").select("key")
+    met = materialize(entries.join(shared, "key"))
+    lines = materialize(distinct.join(met.select("h").distinct(), "h").withColumn("parity", letter_parity(F.col("line"))))
+    met = met.join(lines.select("h", "parity"), "h")
+    other = met.where(~F.col("own")).select("key", F.col("h").alias("h2"), F.col("parity").alias("parity2"))
+    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 2 * max_edits
+    met = met.where("own")
+    pairs = met.join(other, (met["key"] == other["key"]) & (F.col("h") != F.col("h2")) & close).select("h", "h2").distinct()
+    shorter = lines.select("h", F.col("line").alias("a"), F.col("first").alias("first_a"))
+    longer = lines.select(F.col("h").alias("h2"), F.col("line").alias("b"), F.col("first").alias("first_b"))
     near = pairs.join(shorter, "h").join(longer, "h2").where(edits_within(F.col("b"), F.col("a"), max_edits))
     return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("h2")).otherwise(F.col("h")).alias("later")).distinct()
 
@@ -135,14 +147,11 @@ def repeated_lines(
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
     long_enough = F.char_length("line") >= max(min_chars, max_edits + 1)
     occurrences = lines.select("id", "at", F.when(long_enough, F.xxhash64("line")).alias("h"))
-    distinct = (
-        lines.where(long_enough)
-        .groupBy(F.xxhash64("line").alias("h"))
-        .agg(F.min(F.struct("id", "at", "line")).alias("x"), F.count("*").alias("times"))
-        .select("h", "times", F.struct("x.id", "x.at").alias("first"), "x.line")
-    )
-    near = near_lines(distinct.drop("times"), max_edits)
-    facts = distinct.select("h", "times", "first").join(near, F.col("h") == F.col("later"), "left")
+    # The texts of lines are shuffled once, for the edits; repeats are counted by hash alone.
+    distinct = lines.where(long_enough).groupBy(F.xxhash64("line").alias("h")).agg(F.min(F.struct("id", "at", "line")).alias("x"))
+    near = near_lines(distinct.select("h", F.struct("x.id", "x.at").alias("first"), "x.line"), max_edits)
+    counts = occurrences.where("h is not null").groupBy("h").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times"))
+    facts = counts.join(near, F.col("h") == F.col("later"), "left")
     facts = facts.where("times > 1 or later is not null")
     judged = salted_join(occurrences, facts, ["h"], "id")
     goes = F.col("later").isNotNull() | (F.col("first").isNotNull() & (F.struct("id", "at") != F.col("first")))
