@@ -118,14 +118,14 @@ def near_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
     keys += [(k, False) for k in probe_keys(F.col("line"), F.col("n"), max_edits)]
     entries = F.explode(F.array(*[F.struct(k.alias("key"), F.lit(own).alias("own")) for k, own in keys])).alias("e")
     entries = distinct.select("h", "line", n.alias("n")).select("h", entries).select("h", "e.key", "e.own").repartition("key")
-    shared = entries.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most")).where("least != most").select("key")
-    met = materialize(entries.join(shared, "key"))
-    lines = materialize(distinct.join(met.select("h").distinct(), "h").withColumn("parity", letter_parity(F.col("line"))))
-    met = met.join(lines.select("h", "parity"), "h")
-    other = met.where(~F.col("own")).select("key", F.col("h").alias("h2"), F.col("parity").alias("parity2"))
+    by_key = entries.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most"), F.max("own").alias("indexed"))
+    shared = by_key.where("least != most and indexed").select("key")
+    met = entries.join(shared, "key").groupBy("h").agg(F.collect_list(F.struct("key", "own")).alias("keys"))
+    lines = materialize(distinct.join(met, "h").withColumn("parity", letter_parity(F.col("line"))))
+    met = lines.select("h", "parity", F.explode("keys").alias("e")).select("h", "parity", "e.*")
+    other = met.where(~F.col("own")).select(F.col("key").alias("key2"), F.col("h").alias("h2"), F.col("parity").alias("parity2"))
     close = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 2 * max_edits
-    met = met.where("own")
-    pairs = met.join(other, (met["key"] == other["key"]) & (F.col("h") != F.col("h2")) & close).select("h", "h2").distinct()
+    pairs = met.where("own").join(other, (F.col("key") == F.col("key2")) & (F.col("h") != F.col("h2")) & close).select("h", "h2").distinct()
     shorter = lines.select("h", F.col("line").alias("a"), F.col("first").alias("first_a"))
     longer = lines.select(F.col("h").alias("h2"), F.col("line").alias("b"), F.col("first").alias("first_b"))
     near = pairs.join(shorter, "h").join(longer, "h2").where(edits_within(F.col("b"), F.col("a"), max_edits))
