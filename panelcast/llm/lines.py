@@ -59,11 +59,30 @@ def probe_keys(line: Column, n: Column, max_edits: int) -> list[Column]:
     return keys
 
 
+def without_shared_start(pair: Column) -> Column:
+    """Both strings of (a, b) without the characters they begin with in common, read backwards.
+
+    The length of the shared start is found by halving.  Twice applied, this leaves
+    what lies between the first and the last difference.
+    """
+    a, b = pair["a"], pair["b"]
+
+    def longer(n: Column, width: Column) -> Column:
+        same = F.substring(a, n + 1, width) == F.substring(b, n + 1, width)
+        return F.when((n + width <= F.char_length(b)) & same, n + width).otherwise(n)
+
+    shared = F.aggregate(F.lit([1 << i for i in reversed(range(20))]), F.lit(0), longer)
+    rest = [F.reverse(F.substring(x, shared + 1, F.char_length(x))) for x in (a, b)]
+    return F.struct(rest[0].alias("a"), rest[1].alias("b"))
+
+
 def edits_within(longer: Column, shorter: Column, most: int) -> Column:
-    """Whether two strings are within ``most`` edits; the first must be as long as the second or longer.
+    """Whether two strings are within ``most`` edits; the first must be as long as the second or
+    longer, by ``most`` characters at most.
 
     The differences along a column of the distance table are kept as bits, of which
-    only those within ``most`` rows of the diagonal are computed.
+    only those within ``most`` rows of the diagonal are computed, and none once the
+    distance can't come down to ``most`` again.
     """
     band = 2 * most + 2
     mask, top = (1 << band) - 1, 1 << (band - 1)
@@ -71,6 +90,7 @@ def edits_within(longer: Column, shorter: Column, most: int) -> Column:
 
     def steps(a: Column, b: Column) -> Column:
         on_diagonal = F.size(a) - most  # from there on the band reaches the last row
+        too_far = F.size(b) - on_diagonal + most
 
         def equal(i: Column) -> Column:
             start = i + (most + 1 - band)
@@ -97,14 +117,18 @@ def edits_within(longer: Column, shorter: Column, most: int) -> Column:
                 return F.struct(vp.alias("vp"), down.bitwiseAND(c["hp"]).alias("vn"), (c["distance"] + grown).alias("distance"))
 
             first = F.transform(F.array(equal(i)), columns)
-            return F.transform(F.transform(first, horizontal), following)[0]
+            return F.when(s["distance"] > too_far, s).otherwise(F.transform(F.transform(first, horizontal), following)[0])
 
         ones = F.lit(mask - ((1 << (band - most - 1)) - 1)).cast("long")
         start = F.struct(ones.alias("vp"), (one - one).alias("vn"), F.lit(most).alias("distance"))
         return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step, lambda s: s["distance"] <= most)
 
-    letters = F.array(F.struct(F.split(longer, "").alias("a"), F.split(shorter, "").alias("b")))
-    return F.transform(letters, lambda x: steps(x["a"], x["b"]))[0]
+    def compare(pair: Column) -> Column:
+        letters = F.array(F.struct(F.split(pair["a"], "").alias("a"), F.split(pair["b"], "").alias("b")))
+        return F.when(F.char_length(pair["a"]) <= most, True).otherwise(F.transform(letters, lambda x: steps(x["a"], x["b"]))[0])
+
+    pair = F.array(F.struct(longer.alias("a"), shorter.alias("b")))
+    return F.transform(F.transform(F.transform(pair, without_shared_start), without_shared_start), compare)[0]
 
 
 def near_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
