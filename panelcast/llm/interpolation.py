@@ -32,6 +32,8 @@ from panelcast.llm.common import LOWER, in_bucket, materialize, read_documents,
 BLOCK = 1_000_000
 #: The end of a text; no word contains a line feed.
 END = b"\n"
+#: Word pairs are told apart by 48 bits of their hash, which take a third less room than 64.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Steps of a factor of two in which the likelihoods for the weights are summed.
 STEPS = 4
 
@@ -95,7 +97,7 @@ class Block:
         before = np.concatenate([[end], now[:-1]])  # a text begins after the end of another
         self.before_at = np.concatenate([[np.searchsorted(self.words, end)], self.word_at[:-1]])
         mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ now) * np.uint64(0xC2B2AE3D27D4EB4F)
-        self.pairs, self.pair_at = np.unique(mixed, return_inverse=True)
+        self.pairs, self.pair_at = np.unique(mixed & PAIR_BITS, return_inverse=True)
 
     def asked(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(order, sorted hashes, how often each is in training texts)."""
@@ -137,6 +139,20 @@ def summed_counts(blocks: DataFrame, tokens: int) -> DataFrame:
     return asked.groupBy("ord", "part").applyInPandas(add, "block long, ord int, part int, counts binary, seen long")
 
 
+def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The blocks with the counts they asked for, ranges in order: ``ones`` for words and ``twos`` for pairs."""
+
+    def join(block: pa.Table, counts: pa.Table) -> pa.Table:
+        rows = counts.sort_by("part").select(["ord", "counts", "seen"]).to_pylist()
+        for order, name in ((1, "ones"), (2, "twos")):
+            block = block.append_column(name, pa.array([[r["counts"] for r in rows if r["ord"] == order]], pa.list_(pa.binary())))
+        return block.append_column("seen", pa.array([sum(r["seen"] for r in rows if r["ord"] == 1)], pa.int64()))
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
+    both = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+    return both.applyInArrow(join, f"{columns}, ones array<binary>, twos array<binary>, seen long")
+
+
 def bucket(context: np.ndarray) -> np.ndarray:
     """Contexts by frequency: never seen, once, 2 to 3, 4 to 7 and so on."""
     return np.ceil(np.log2(context + 1)).astype(np.int64)
@@ -184,45 +200,45 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in_training = F.aggregate(F.arrays_zip("train", "lengths"), F.lit(0).cast("long"), lambda n, t: n + F.when(t["train"], t["lengths"]).otherwise(0))
     everything = F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x)
     total, tokens = (x or 0 for x in blocks.select(in_training.alias("a"), everything.alias("b")).agg(F.sum("a"), F.sum("b")).first())
-    counts = materialize(summed_counts(blocks, tokens))
-    words = counts.where("ord = 1").agg(F.sum("seen")).first()[0] or 0
+    counted = materialize(with_counts(blocks, summed_counts(blocks, tokens)))
+    words = counted.agg(F.sum("seen")).first()[0] or 0
 
-    def looked_up(block: pd.DataFrame, counts: pd.DataFrame) -> tuple[Block, dict[str, np.ndarray]]:
-        row = block.iloc[0]
+    def looked_up(row: dict) -> tuple[Block, dict[str, np.ndarray]]:
         own = Block(row["train"], row["lengths"], row["tokens"], row["vocabulary"])
-        counts = counts.sort_values(["ord", "part"])
-        one, two = (np.concatenate([unpack(c, np.uint64) for c in counts["counts"][counts["ord"] == n]]).astype(float) for n in (1, 2))
+        one, two = (np.concatenate([unpack(c, np.uint64) for c in row[n]]).astype(float) for n in ("ones", "twos"))
         return own, {"word": one[own.word_at], "context": one[own.before_at], "pair": two[own.pair_at]}
 
-    def held_out(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        own, found = looked_up(block, counts)
-        found = {k: v[own.trains] for k, v in found.items()}
-        b, after, anywhere = likelihoods(found, total, words, 1)
-        with np.errstate(divide="ignore"):
-            steps = [np.where(x > 0, np.rint(np.log2(x) * STEPS) + 500, 0).astype(np.int64) for x in (after, anywhere)]
-        codes, n = np.unique((b * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
-        return pd.DataFrame({"code": codes, "n": n})
-
-    def scored(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        own, found = looked_up(block, counts)
-        b, after, anywhere = likelihoods(found, total, words, 0)
-        w = weights[b]
-        model = np.log10((w[:, 0] + w[:, 1] * anywhere + w[:, 2] * after) / (words + 1))
-        base = np.log10((found["word"] + 0.5) / (total + 0.5 * (words + 1)))
-        starts = np.cumsum(own.lengths) - own.lengths
-        sums = [np.add.reduceat(x, starts) for x in ((found["word"] > 0).astype(np.int64), base, model)]
-        row = block.iloc[0]
-        return pd.DataFrame({"id": row["ids"], "n_tokens": own.lengths, "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
-
-    both = blocks.groupBy("block").cogroup(counts.groupBy("block"))
-    summed = both.applyInPandas(held_out, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
+    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            own, found = looked_up(row)
+            found = {k: v[own.trains] for k, v in found.items()}
+            b, after, anywhere = likelihoods(found, total, words, 1)
+            with np.errstate(divide="ignore"):
+                steps = [np.where(x > 0, np.rint(np.log2(x) * STEPS) + 500, 0).astype(np.int64) for x in (after, anywhere)]
+            codes, n = np.unique((b * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
+            yield pa.record_batch([pa.array(codes), pa.array(n)], names=["code", "n"])
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, row in enumerate(batch.to_pylist()):
+                own, found = looked_up(row)
+                b, after, anywhere = likelihoods(found, total, words, 0)
+                w = weights[b]
+                model = np.log10((w[:, 0] + w[:, 1] * anywhere + w[:, 2] * after) / (words + 1))
+                base = np.log10((found["word"] + 0.5) / (total + 0.5 * (words + 1)))
+                starts = np.cumsum(own.lengths) - own.lengths
+                sums = [np.add.reduceat(x, starts) for x in ((found["word"] > 0).astype(np.int64), base, model)]
+                columns = [batch.column("ids")[i].values, *map(pa.array, (own.lengths, *sums))]
+                yield pa.record_batch(columns, names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    summed = counted.mapInArrow(held_out, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
 
     def value(step: int) -> float:
         return 2.0 ** ((step - 500) / STEPS) if step else 0.0
 
     weights = fit_weights([(c // 1_000_000, value(c // 1000 % 1000), value(c % 1000), n) for c, n in summed])
     id_type = docs.schema[id_col].dataType.simpleString()
-    scores = both.applyInPandas(scored, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    scores = counted.mapInArrow(scored, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
     return scores.withColumnRenamed("id", id_col).withColumn("train_tokens", F.lit(total).cast("long"))
 
 
