@@ -165,9 +165,8 @@ def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
     if share is None:
         return []
     rows = rows.where((F.col("h") / float(2**64) + 0.5) <= share[F.col("lang")])
-    lists = rows.groupBy("lang").agg(F.min_by("text", "h")) if per_language == 1 else rows
     found: dict[str, list] = {}
-    for r in lists.collect():
+    for r in rows.collect():
         found.setdefault(r.lang, []).append((r.h, r.text))
     return [(text, lang) for lang, texts in sorted(found.items()) for _, text in sorted(texts)[:per_language]]
 
