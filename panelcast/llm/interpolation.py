@@ -85,17 +85,14 @@ class Block:
     """The words of some texts with the hashes of its distinct words and pairs."""
 
     def __init__(self, train: np.ndarray, lengths: np.ndarray, tokens: bytes, vocabulary: bytes) -> None:
-        self.lengths = np.asarray(lengths, np.int64)
-        self.trains = np.repeat(np.asarray(train, bool), self.lengths)
+        self.trains = np.repeat(np.asarray(train, bool), lengths)
         codes, words = unpack(tokens, np.uint32), unpack(vocabulary, np.uint64)
         order = np.argsort(words)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         self.words, self.word_at = words[order], place[codes]
         now = self.words[self.word_at]
-        end = np.uint64(xxhash.xxh64_intdigest(END))
-        before = np.concatenate([[end], now[:-1]])  # a text begins after the end of another
-        self.before_at = np.concatenate([[np.searchsorted(self.words, end)], self.word_at[:-1]])
+        before = np.roll(now, 1)  # a text begins after the end of another, and a block closes with an end
         mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ now) * np.uint64(0xC2B2AE3D27D4EB4F)
         self.pairs, self.pair_at = np.unique(mixed & PAIR_BITS, return_inverse=True)
 
@@ -140,17 +137,21 @@ def summed_counts(blocks: DataFrame, tokens: int) -> DataFrame:
 
 
 def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The blocks with the counts they asked for, ranges in order: ``ones`` for words and ``twos`` for pairs."""
+    """(ids, train, lengths, words, pairs, seen): for each block the training counts of its tokens,
+    as words and after the word before, without the words themselves."""
 
     def join(block: pa.Table, counts: pa.Table) -> pa.Table:
-        rows = counts.sort_by("part").select(["ord", "counts", "seen"]).to_pylist()
-        for order, name in ((1, "ones"), (2, "twos")):
-            block = block.append_column(name, pa.array([[r["counts"] for r in rows if r["ord"] == order]], pa.list_(pa.binary())))
-        return block.append_column("seen", pa.array([sum(r["seen"] for r in rows if r["ord"] == 1)], pa.int64()))
+        row, found = block.to_pylist()[0], counts.sort_by("part").to_pylist()
+        own = Block(row["train"], row["lengths"], row["tokens"], row["vocabulary"])
+        for order, name, at in ((1, "words", own.word_at), (2, "pairs", own.pair_at)):
+            counts = np.concatenate([unpack(r["counts"], np.uint64) for r in found if r["ord"] == order])
+            block = block.append_column(name, pa.array([pack(counts[at])], pa.binary()))
+        block = block.append_column("seen", pa.array([sum(r["seen"] for r in found if r["ord"] == 1)], pa.int64()))
+        return block.select(["ids", "train", "lengths", "words", "pairs", "seen"])
 
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
+    kept = ", ".join(f"{n} {blocks.schema[n].dataType.simpleString()}" for n in ("ids", "train", "lengths"))
     both = blocks.groupBy("block").cogroup(counts.groupBy("block"))
-    return both.applyInArrow(join, f"{columns}, ones array<binary>, twos array<binary>, seen long")
+    return both.applyInArrow(join, f"{kept}, words binary, pairs binary, seen long")
 
 
 def bucket(context: np.ndarray) -> np.ndarray:
@@ -203,15 +204,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counted = materialize(with_counts(blocks, summed_counts(blocks, tokens)))
     words = counted.agg(F.sum("seen")).first()[0] or 0
 
-    def looked_up(row: dict) -> tuple[Block, dict[str, np.ndarray]]:
-        own = Block(row["train"], row["lengths"], row["tokens"], row["vocabulary"])
-        one, two = (np.concatenate([unpack(c, np.uint64) for c in row[n]]).astype(float) for n in ("ones", "twos"))
-        return own, {"word": one[own.word_at], "context": one[own.before_at], "pair": two[own.pair_at]}
+    def token_counts(row: dict) -> dict[str, np.ndarray]:
+        word, pair = (unpack(row[n], np.uint64).astype(float) for n in ("words", "pairs"))
+        return {"word": word, "context": np.roll(word, 1), "pair": pair}
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            own, found = looked_up(row)
-            found = {k: v[own.trains] for k, v in found.items()}
+            trains = np.repeat(np.asarray(row["train"], bool), row["lengths"])
+            found = {k: v[trains] for k, v in token_counts(row).items()}
             b, after, anywhere = likelihoods(found, total, words, 1)
             with np.errstate(divide="ignore"):
                 steps = [np.where(x > 0, np.rint(np.log2(x) * STEPS) + 500, 0).astype(np.int64) for x in (after, anywhere)]
@@ -221,14 +221,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, row in enumerate(batch.to_pylist()):
-                own, found = looked_up(row)
+                found, lengths = token_counts(row), np.asarray(row["lengths"], np.int64)
                 b, after, anywhere = likelihoods(found, total, words, 0)
                 w = weights[b]
                 model = np.log10((w[:, 0] + w[:, 1] * anywhere + w[:, 2] * after) / (words + 1))
                 base = np.log10((found["word"] + 0.5) / (total + 0.5 * (words + 1)))
-                starts = np.cumsum(own.lengths) - own.lengths
+                starts = np.cumsum(lengths) - lengths
                 sums = [np.add.reduceat(x, starts) for x in ((found["word"] > 0).astype(np.int64), base, model)]
-                columns = [batch.column("ids")[i].values, *map(pa.array, (own.lengths, *sums))]
+                columns = [batch.column("ids")[i].values, *map(pa.array, (lengths, *sums))]
                 yield pa.record_batch(columns, names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     summed = counted.mapInArrow(held_out, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
