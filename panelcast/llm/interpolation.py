@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import LOWER, in_bucket, materialize, read_documents, utf8
 
 #: Words in a block and, about, hashes in a range.
-BLOCK = 1_000_000
+BLOCK = 2_000_000
 #: The end of a text; no word contains a line feed.
 END = b"\n"
 #: Word pairs are told apart by 48 bits of their hash, which take a third less room than 64.
@@ -51,7 +51,7 @@ def unpack(raw: bytes, kind: type) -> np.ndarray:
 
 
 def token_blocks(docs: DataFrame, id_col: str, text_col: str, trains: Column) -> DataFrame:
-    """One row for about a million words: the texts' ids and lengths, and their words as numbers of a vocabulary."""
+    """One row for about two million words: the texts' ids and lengths, and their words as numbers of a vocabulary."""
 
     def block(number: int, ids: list, train: list, texts: list) -> pa.RecordBatch:
         codes, words = pd.factorize(np.array([w for t in texts for w in t], object))
