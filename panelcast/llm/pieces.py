@@ -36,7 +36,7 @@ SPACE = "▁"
 #: Spaces belong to the word that follows them.
 WORDS = re.compile(" *[^ ]+| +")
 #: Words that are segmented together.
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 #: Remembered answers on whether two pieces may be neighbours.
 MEMORY = 1 << 21
 
@@ -141,13 +141,14 @@ class Pieces:
         padded = np.concatenate([letters, np.zeros(self.longest, letters.dtype)]).astype(">u2")
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.longest)[: len(letters)]
         suffixes = np.ascontiguousarray(windows).view(f"S{2 * self.longest}").reshape(-1)
-        order = np.argsort(suffixes)
+        order = np.argsort(suffixes).astype(np.int32)
         suffixes = suffixes[order]
         low, high = self.search_keys
         first, last = np.searchsorted(suffixes, low, "left"), np.searchsorted(suffixes, high, "right")
         found = last - first
-        piece = np.repeat(np.arange(len(found)), found)
-        at = np.arange(len(piece)) - np.repeat(np.cumsum(found) - found, found) + np.repeat(first, found)
+        del suffixes, windows, padded  # the largest arrays, not needed for the edges
+        piece = np.repeat(np.arange(len(found), dtype=np.int32), found)
+        at = np.arange(len(piece)) + np.repeat(first - np.cumsum(found) + found, found)
         return order[at], piece
 
     @cached_property
@@ -172,10 +173,10 @@ class Pieces:
         text = np.zeros(len(points) + len(words), np.uint16)
         text[place] = codes
         position, piece = self.occurrences(text)
-        unknown = place[codes == 0]
-        position, piece = np.concatenate([position, unknown]), np.concatenate([piece, np.full(len(unknown), -1)])
-        length = np.where(piece >= 0, self.lengths[piece], 1)
-        depth = np.zeros(len(text), np.int64)
+        unknown = place[codes == 0].astype(np.int32)
+        position, piece = np.concatenate([position, unknown]), np.concatenate([piece, np.full(len(unknown), -1, np.int32)])
+        length = np.where(piece >= 0, self.lengths[piece], np.int32(1))
+        depth = np.zeros(len(text), np.int32)
         depth[place] = np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         order = np.argsort(depth[position], kind="stable")
         position, piece, length = position[order], piece[order], length[order]
@@ -194,7 +195,7 @@ class Pieces:
 
     @cached_property
     def lengths(self) -> np.ndarray:
-        return np.fromiter(map(len, self.texts), np.int64, len(self.texts))
+        return np.fromiter(map(len, self.texts), np.int32, len(self.texts))
 
     def _read_back(self, last, starts, sizes, text, place, points) -> tuple[np.ndarray, np.ndarray]:
         """Follows the pieces from each word's end to its start."""
@@ -230,11 +231,13 @@ class Pieces:
     def encode(self, texts: list[str | None]) -> pa.Array:
         """A list of ids for each text; null for null."""
         words = [WORDS.findall(f" {t}") if t else [] for t in texts]
+        ends = np.cumsum([0, *map(len, words)])
         codes, distinct = pd.factorize(np.array([w for x in words for w in x], object))
+        del words  # distinct ones are enough from here on
         ids, offsets = self.segment(list(distinct))
         sizes = np.diff(offsets)[codes]
         at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - offsets[codes], sizes)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(list(map(len, words)), dtype=np.int64)]).astype(np.int64)]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[ends]
         mask = pa.array([t is None for t in texts])
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[at], pa.int32()), mask=mask)
 
