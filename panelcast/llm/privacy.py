@@ -101,16 +101,16 @@ def private_spans(docs: DataFrame, id_col: str, text_col: str, reach: int) -> Da
     return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans {span}, near {near}")
 
 
-def disclosure(mentions: DataFrame, frequencies: DataFrame, documents: int, least_texts: int) -> DataFrame:
+def disclosure(mentions: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
     """(entity, term, revealed): the share of an identifier's information that a term gives away.
 
-    Both must occur together in ``least_texts`` different texts: a word that
-    stands beside an identifier once, or in copies of one text, is no evidence.
+    One text with both is enough: a term that is rare in all documents reveals an
+    identifier that is seen once.
     """
     once = mentions.groupBy("entity", "term", "digest").agg(F.lit(1).alias("one"))
     together = once.groupBy("entity", "term").agg(F.count("*").alias("both"))
     entities = together.where("term = ''").select("entity", F.col("both").alias("of_entity"))
-    pairs = together.where((F.col("term") != "") & (F.col("both") >= least_texts)).join(entities, "entity")
+    pairs = together.where(F.col("term") != "").join(entities, "entity")
     pairs = pairs.join(frequencies, "term")
     n = F.lit(float(max(documents, 2)))
     told = F.log(n * F.col("both") / (F.col("of_term") * F.col("of_entity"))) / F.log(n / F.least("of_entity", n - 1))
@@ -122,7 +122,6 @@ def find_private(
     id_col: str = "doc_id",
     text_col: str = "text",
     reach: int = 60,
-    least_texts: int = 3,
     generalise_above: float = 0.6,
     remove_above: float = 0.85,
 ) -> DataFrame:
@@ -136,7 +135,7 @@ def find_private(
     mentions = scanned.where(F.size("near") > 0).select("id", "digest", F.explode("near").alias("m")).select("id", "digest", "m.*")
     frequencies = count_words(docs, text_col, table=TERMS, per_document=True)
     frequencies = frequencies.select(F.col("word").cast("string").alias("term"), F.col("n").alias("of_term"))
-    revealed = disclosure(mentions, frequencies, scanned.count(), least_texts).where(F.col("revealed") > generalise_above)
+    revealed = disclosure(mentions, frequencies, scanned.count()).where(F.col("revealed") > generalise_above)
     hidden = salted_join(mentions.where("term != ''").drop("digest"), revealed, ["entity", "term"], "id").where("revealed is not null")
     spans = hidden.groupBy("id", "start", "end").agg(F.max("revealed").alias("revealed"))
     action = F.when(F.col("revealed") > remove_above, "remove").otherwise("generalise")
