@@ -1,7 +1,7 @@
 """Personal data: direct identifiers, and the terms that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-A name or place beside them can reveal the same person without any of these, so
+A name or place in the same text can reveal the same person without any of these, so
 the corpus is asked how much a term tells about an identifier: the pointwise
 mutual information of both, as a share of the identifier's own information.
 It is 1 for a term that occurs in no other document and 0 for one that says
@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import TERMS, count_words, materialize, read_documents, salted_join, utf8
@@ -29,7 +29,7 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-TERM = re.compile(r"[^\W\d_]{4,}")
+TERM = re.compile(r"(?<![^\W_])[^\W\d_]++(?![^\W_])")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -62,90 +62,113 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def nearby_terms(text: str, spans: list[tuple[str, int, int]], reach: int) -> list[tuple[bytes, str, int, int]]:
-    """(identifier, term, start, end) of words that begin within ``reach`` characters of an identifier."""
-    out = []
-    for kind, a, b in spans:
-        value = text[a:b].lower() if kind == "email" else NOT_DIGIT.sub("." if kind == "ip" else "", text[a:b])
-        key = hashlib.sha256(utf8(f"{kind}:{value}")).digest()[:16]
-        out.append((key, "", a, b))
-        for m in TERM.finditer(text, max(0, a - reach), min(len(text), b + reach)):
-            whole = (m.start() == 0 or not text[m.start() - 1].isalnum()) and (m.end() == len(text) or not text[m.end()].isalnum())
-            if whole and not any(x < m.end() and m.start() < y for _, x, y in spans):
-                out.append((key, utf8(m[0]).translate(TERMS).decode(), *m.span()))
-    return out
+def terms_outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """Whole words of letters that neither lie in an identifier nor touch one."""
+    out, at = [], 0
+    for _, a, b in sorted(spans, key=lambda s: s[1:]):
+        if b > at:
+            out += [text[at:a], "0" * (b - max(a, at))]
+            at = b
+    return TERM.finditer("".join([*out, text[at:]]))
+
+
+def entity(kind: str, found: str) -> bytes:
+    """The same for all ways to write an identifier."""
+    value = found.lower() if kind == "email" else NOT_DIGIT.sub("." if kind == "ip" else "", found)
+    return hashlib.sha256(utf8(f"{kind}:{value}")).digest()[:16]
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-NEAR = pa.struct([("entity", pa.binary()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+PLACE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+WORDS = pa.struct([("term", pa.string()), ("places", pa.list_(PLACE))])
+
 
+def private_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, digest of the text, spans, entities, words): one row per document, without its text.
 
-def private_spans(docs: DataFrame, id_col: str, text_col: str, reach: int) -> DataFrame:
-    """(id, digest of the text, spans, near): one row per document, without its text."""
+    ``words`` has all terms of a text with identifiers and where they stand; other texts have none.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near, digest = [], [], []
+            digest, spans, entities, words = [], [], [], []
             for text in batch[1].to_pylist():
                 found = identifiers(text or "")
+                places: dict[str, list[dict[str, int]]] = {}
+                for m in terms_outside(text, found) if found else ():
+                    places.setdefault(utf8(m[0]).translate(TERMS).decode(), []).append({"start": m.start(), "end": m.end()})
+                digest.append(hashlib.sha256(utf8(text)).digest()[:16])
                 spans.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in found])
-                terms = nearby_terms(text, found, reach) if found else []
-                near.append([dict(zip(("entity", "term", "start", "end"), x, strict=True)) for x in terms])
-                digest.append(hashlib.sha256(utf8(text)).digest()[:16] if found else None)
-            columns = [batch[0], pa.array(digest, pa.binary()), pa.array(spans, pa.list_(SPAN)), pa.array(near, pa.list_(NEAR))]
-            yield pa.record_batch(columns, names=["id", "digest", "spans", "near"])
+                entities.append(list({entity(kind, text[a:b]) for kind, a, b in found}))
+                words.append([{"term": t, "places": p} for t, p in places.items()])
+            columns = [pa.array(digest, pa.binary()), pa.array(spans, pa.list_(SPAN)), pa.array(entities, pa.list_(pa.binary()))]
+            yield pa.record_batch([batch[0], *columns, pa.array(words, pa.list_(WORDS))], names=["id", "digest", "spans", "entities", "words"])
 
-    span, near = "array<struct<kind:string,start:int,end:int>>", "array<struct<entity:binary,term:string,start:int,end:int>>"
+    span, word = "struct<kind:string,start:int,end:int>", "struct<term:string,places:array<struct<start:int,end:int>>>"
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_col)
-    return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans {span}, near {near}")
+    return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans array<{span}>, entities array<binary>, words array<{word}>")
+
 
+def identifier_groups(found: DataFrame) -> DataFrame:
+    """(digest, grp, of_entity): the groups of identifiers in each text, and in how many texts a group is.
 
-def disclosure(mentions: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
-    """(entity, term, revealed): the share of an identifier's information that a term gives away.
+    Identifiers that occur in exactly the same texts are given away by the same
+    terms.  They form one group, so a long list of addresses costs no more than one.
+    """
+    mentions = found.select("digest", F.explode("entities").alias("entity")).distinct()
+    texts = [F.bit_xor(F.xxhash64("digest", F.lit(seed))) for seed in (1, 2)]
+    groups = mentions.groupBy("entity").agg(F.count("*").alias("of_entity"), F.struct(*texts).alias("grp"))
+    return salted_join(mentions, groups, ["entity"], "digest").select("digest", "grp", "of_entity").distinct()
+
+
+def revealing_terms(found: DataFrame, frequencies: DataFrame, documents: int, above: float) -> DataFrame:
+    """(digest, term, places, revealed): terms that give away more than a share ``above`` of an identifier in the same text.
 
     One text with both is enough: a term that is rare in all documents reveals an
     identifier that is seen once.
     """
-    once = mentions.groupBy("entity", "term", "digest").agg(F.lit(1).alias("one"))
-    together = once.groupBy("entity", "term").agg(F.count("*").alias("both"))
-    entities = together.where("term = ''").select("entity", F.col("both").alias("of_entity"))
-    pairs = together.where(F.col("term") != "").join(entities, "entity")
-    pairs = pairs.join(frequencies, "term")
     n = F.lit(float(max(documents, 2)))
-    told = F.log(n * F.col("both") / (F.col("of_term") * F.col("of_entity"))) / F.log(n / F.least("of_entity", n - 1))
-    return pairs.select("entity", "term", F.greatest(F.lit(0.0), F.least(F.lit(1.0), told)).alias("revealed"))
+
+    def revealed(both: Column) -> Column:
+        told = F.log(n * both / (F.col("of_term") * F.col("of_entity"))) / F.log(n / F.least("of_entity", n - 1))
+        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), told))
+
+    words = found.select("digest", "words").dropDuplicates(["digest"]).select("digest", F.inline("words")).join(frequencies, "term")
+    # Most terms are too common to reveal anything, even if they always stood with the identifier.
+    able = words.join(identifier_groups(found), "digest").where(revealed(F.least("of_term", "of_entity")) > above)
+    able = materialize(able)
+    together = able.groupBy("grp", "term", "of_term", "of_entity").agg(F.count("*").alias("both"))
+    pairs = together.select("grp", "term", revealed(F.col("both")).alias("revealed")).where(F.col("revealed") > above)
+    hidden = salted_join(able.select("digest", "grp", "term", "places"), pairs, ["grp", "term"], "digest").where("revealed is not null")
+    return hidden.groupBy("digest", "term").agg(F.first("places").alias("places"), F.max("revealed").alias("revealed"))
 
 
 def find_private(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    reach: int = 60,
     generalise_above: float = 0.6,
     remove_above: float = 0.85,
 ) -> DataFrame:
     """(id, spans, terms): identifiers of each document and the terms to hide.
 
     ``spans`` has kind, start and end in code points, end exclusive.  ``terms``
-    has start, end and whether the term is removed or only generalised.  Null and
-    empty texts have none.  Documents with the same id share their terms.
+    has start, end and whether the term is removed or only generalised, for every
+    place where a revealing term stands.  Null and empty texts have none.
     """
-    scanned = materialize(private_spans(docs, id_col, text_col, reach))
-    mentions = scanned.where(F.size("near") > 0).select("id", "digest", F.explode("near").alias("m")).select("id", "digest", "m.*")
+    scanned = materialize(private_spans(docs, id_col, text_col))
+    found = scanned.where(F.size("spans") > 0)
     frequencies = count_words(docs, text_col, table=TERMS, per_document=True)
     frequencies = frequencies.select(F.col("word").cast("string").alias("term"), F.col("n").alias("of_term"))
-    revealed = disclosure(mentions, frequencies, scanned.count()).where(F.col("revealed") > generalise_above)
-    hidden = salted_join(mentions.where("term != ''").drop("digest"), revealed, ["entity", "term"], "id").where("revealed is not null")
-    spans = hidden.groupBy("id", "start", "end").agg(F.max("revealed").alias("revealed"))
+    hidden = revealing_terms(found, frequencies, scanned.count(), generalise_above)
     action = F.when(F.col("revealed") > remove_above, "remove").otherwise("generalise")
-    terms = spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", action.alias("action")))).alias("terms"))
+    places = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.col("action").alias("action")))
+    terms = hidden.withColumn("action", action).groupBy("digest").agg(F.array_sort(F.flatten(F.collect_list(places))).alias("terms"))
     none = F.array().cast("array<struct<start:int,end:int,action:string>>")
-    return (
-        scanned.select("id", "spans")
-        .join(terms, "id", "left")
-        .select(F.col("id").alias(id_col), "spans", F.coalesce("terms", none).alias("terms"))
-    )
+    with_terms = salted_join(found.select("id", "digest", "spans"), terms, ["digest"], "id").select("id", "spans", "terms")
+    others = scanned.where(F.size("spans") == 0).select("id", "spans", none.alias("terms"))
+    return with_terms.unionByName(others).select(F.col("id").alias(id_col), "spans", F.coalesce("terms", none).alias("terms"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
