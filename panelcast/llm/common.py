@@ -22,8 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Byte table that lower-cases A-Z only.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Byte table that also turns ASCII punctuation into spaces.
-TERMS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +57,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], row_id: str,
     return dealt.join(copies, [*keys, "salt_"], "left").drop("salt_")
 
 
-def count_words(
-    docs: DataFrame, text_col: str, group_col: str | None = None, table: bytes = LOWER, per_document: bool = False
-) -> DataFrame:
-    """(grp, word, n): how often each word occurs, or in how many documents.
+def count_words(docs: DataFrame, text_col: str, group_col: str | None = None, table: bytes = LOWER) -> DataFrame:
+    """(grp, word, n): how often each word occurs.
 
     Words are counted in each task first; a task holds 300,000 different ones
     at most before it passes its sums on.
@@ -87,7 +83,7 @@ def count_words(
         for batch in batches:
             for text, group in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
                 words = utf8(text).translate(table).split()
-                sums.setdefault(group, Counter()).update(set(words) if per_document else words)
+                sums.setdefault(group, Counter()).update(words)
                 if sum(map(len, sums.values())) > 300_000:
                     yield from sent()
         yield from sent()

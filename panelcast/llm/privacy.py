@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 A name or place in the same text can reveal the same person without any of these, so
 the corpus is asked how much a term tells about an identifier: the pointwise
 mutual information of both, as a share of the identifier's own information.
-It is 1 for a term that occurs in no other document and 0 for one that says
+It is 1 for a term that occurs in no other text and 0 for one that says
 nothing.  Terms above one threshold are generalised, above another removed.
 """
 
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import TERMS, count_words, materialize, read_documents, salted_join, utf8
+from panelcast.llm.common import materialize, read_documents, salted_join, utf8
 
 #: Kinds in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -72,6 +73,10 @@ def terms_outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.M
     return TERM.finditer("".join([*out, text[at:]]))
 
 
+def text_digest(text: str | None) -> bytes:
+    return hashlib.sha256(utf8(text)).digest()[:16]
+
+
 def entity(kind: str, found: str) -> bytes:
     """The same for all ways to write an identifier."""
     value = found.lower() if kind == "email" else NOT_DIGIT.sub("." if kind == "ip" else "", found)
@@ -96,8 +101,8 @@ def private_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 found = identifiers(text or "")
                 places: dict[str, list[dict[str, int]]] = {}
                 for m in terms_outside(text, found) if found else ():
-                    places.setdefault(utf8(m[0]).translate(TERMS).decode(), []).append({"start": m.start(), "end": m.end()})
-                digest.append(hashlib.sha256(utf8(text)).digest()[:16])
+                    places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
+                digest.append(text_digest(text))
                 spans.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in found])
                 entities.append(list({entity(kind, text[a:b]) for kind, a, b in found}))
                 words.append([{"term": t, "places": p} for t, p in places.items()])
@@ -110,6 +115,47 @@ def private_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans array<{span}>, entities array<binary>, words array<{word}>")
 
 
+def term_frequencies(docs: DataFrame, text_col: str) -> DataFrame:
+    """(term, of_term): in how many different texts each term occurs.
+
+    Copies of a text are dropped in each task first, so that a text which many
+    documents copy reaches its next task once from each.  There, copies follow one another.
+    """
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in batches:
+            rows = {}
+            for text in batch[0].to_pylist():
+                if text and (digest := text_digest(text)) not in seen:
+                    seen.add(digest)
+                    rows[digest] = " ".join({m[0].lower() for m in terms_outside(text, identifiers(text))})
+            yield pa.record_batch([pa.array(list(rows), pa.binary()), pa.array(list(rows.values()), pa.string())], names=["digest", "terms"])
+            if len(seen) > 300_000:
+                seen.clear()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: Counter[str] = Counter()
+
+        def sent() -> pa.RecordBatch:
+            out = pa.record_batch([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.int64())], names=["term", "n"])
+            sums.clear()
+            return out
+
+        last = None
+        for batch in batches:
+            for digest, terms in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
+                if digest != last:
+                    sums.update(terms.split())
+                    last = digest
+                if len(sums) > 300_000:
+                    yield sent()
+        yield sent()
+
+    texts = docs.select(text_col).mapInArrow(list_terms, "digest binary, terms string").repartition("digest").sortWithinPartitions("digest")
+    return texts.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
+
+
 def identifier_groups(found: DataFrame) -> DataFrame:
     """(digest, grp, of_entity): the groups of identifiers in each text, and in how many texts a group is.
 
@@ -122,13 +168,14 @@ def identifier_groups(found: DataFrame) -> DataFrame:
     return salted_join(mentions, groups, ["entity"], "digest").select("digest", "grp", "of_entity").distinct()
 
 
-def revealing_terms(found: DataFrame, frequencies: DataFrame, documents: int, above: float) -> DataFrame:
+def revealing_terms(found: DataFrame, frequencies: DataFrame, texts: int, above: float) -> DataFrame:
     """(digest, term, places, revealed): terms that give away more than a share ``above`` of an identifier in the same text.
 
     One text with both is enough: a term that is rare in all documents reveals an
-    identifier that is seen once.
+    identifier that is seen once.  All counts are of different texts, so copies
+    of a text change nothing.
     """
-    n = F.lit(float(max(documents, 2)))
+    n = F.lit(float(max(texts, 2)))
 
     def revealed(both: Column) -> Column:
         told = F.log(n * both / (F.col("of_term") * F.col("of_entity"))) / F.log(n / F.least("of_entity", n - 1))
@@ -159,9 +206,8 @@ def find_private(
     """
     scanned = materialize(private_spans(docs, id_col, text_col))
     found = scanned.where(F.size("spans") > 0)
-    frequencies = count_words(docs, text_col, table=TERMS, per_document=True)
-    frequencies = frequencies.select(F.col("word").cast("string").alias("term"), F.col("n").alias("of_term"))
-    hidden = revealing_terms(found, frequencies, scanned.count(), generalise_above)
+    texts = scanned.select("digest").distinct().count()
+    hidden = revealing_terms(found, term_frequencies(docs, text_col), texts, generalise_above)
     action = F.when(F.col("revealed") > remove_above, "remove").otherwise("generalise")
     places = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.col("action").alias("action")))
     terms = hidden.withColumn("action", action).groupBy("digest").agg(F.array_sort(F.flatten(F.collect_list(places))).alias("terms"))
