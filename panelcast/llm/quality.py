@@ -1,7 +1,8 @@
 """Quality rules: how far a document's characters and words stray from its language.
 
 Each document gives two histograms: one over character classes and one over
-the languages' most common words.  Both are compared with the histograms of
+the languages' common words: the first few by themselves, the others summed by
+rank, which keeps short texts comparable.  Both are compared with the histograms of
 every language, counted over all documents, by Jensen-Shannon distance.  The
 nearest language counts, so a missing or wrong language label costs nothing.
 Short texts give noisy histograms; below a minimum length a comparison is
@@ -64,8 +65,11 @@ def base_counts(raw: bytes, words: list[bytes]) -> tuple[int, int, int, int, int
 
 
 def shannon_distance(counts: np.ndarray, references: np.ndarray) -> float:
-    """Smallest Jensen-Shannon distance (0 to 1) from one histogram to any reference row."""
-    p = counts / max(counts.sum(), 1)
+    """Smallest Jensen-Shannon distance (0 to 1) from a histogram to any reference row.
+
+    ``counts`` is one histogram for all references or has a row for each.
+    """
+    p = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
     mid = (p + references) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         left = np.where(p > 0, p * np.log2(p / mid), 0).sum(axis=1)
@@ -113,6 +117,7 @@ def quality_rules(
     text_col: str = "text",
     lang_col: str = "lang",
     common_words: int = 50,
+    ranks: tuple[int, ...] = (200, 1000),
     min_words: int = 50,
     min_chars: int = 200,
     max_class_distance: float = 0.27,
@@ -127,21 +132,30 @@ def quality_rules(
     ``min_chars`` characters, or where no document has a language.  Repeated
     rows each get a row.  Other input columns are ignored.
 
-    The references have ``common_words`` words for every language, so what the
+    The ``common_words`` most common words of a language are compared one by one,
+    those after them as one sum up to each of the ``ranks``.  Together they are over half of
+    ordinary text, so a text with none of them is far above the limit.  What the
     driver gathers doesn't grow with the documents.
     """
     langs: dict[str, dict[str, dict[bytes, int]]] = {}
-    for grp, kind, item, n in language_references(docs, text_col, lang_col, common_words).collect():
+    for grp, kind, item, n in language_references(docs, text_col, lang_col, max((common_words, *ranks))).collect():
         langs.setdefault(grp, {}).setdefault(kind, {})[bytes(item)] = n
     langs = {k: v for k, v in sorted(langs.items()) if v.get("word")}
-    words = sorted({w for v in langs.values() for w in v["word"]})
-    place = {w: i for i, w in enumerate(words)}
+    ranked = [sorted(v["word"], key=lambda w, n=v["word"]: (-n[w], w)) for v in langs.values()]
+    single = sorted({w for words in ranked for w in words[:common_words]})
+    place = {w: i for i, w in enumerate(dict.fromkeys([*single, *(w for words in ranked for w in words)]))}
+    # The bin of each word in each language; the last word stands for all that aren't common anywhere, the last bin for the rest.
+    bins = len(single) + len(ranks) + 1
+    bin_of = np.full((len(langs), len(place) + 1), bins - 1)
     by_class = np.array([[v["class"][c.encode()] for c in CLASSES] for v in langs.values()], float).reshape(-1, len(CLASSES))
-    by_word = np.zeros((len(langs), len(words) + 1))
-    for row, v in zip(by_word, langs.values(), strict=True):
+    by_word = np.zeros((len(langs), bins))
+    for own, row, words, v in zip(bin_of, by_word, ranked, langs.values(), strict=True):
+        for i, (start, end) in enumerate(zip((common_words, *ranks), ranks, strict=False)):
+            own[[place[w] for w in words[start:end]]] = len(single) + i
+        own[: len(single)] = range(len(single))
         for w, n in v["word"].items():
-            row[place[w]] = n
-        row[-1] = v["total"][b""] - row.sum()
+            row[own[place[w]]] += n
+        row[-1] += v["total"][b""] - row.sum()
     by_class /= np.maximum(by_class.sum(axis=1, keepdims=True), 1)
     by_word /= np.maximum(by_word.sum(axis=1, keepdims=True), 1)
 
@@ -156,12 +170,8 @@ def quality_rules(
                 if len(by_class) and base[1] >= min_chars:
                     of_class = shannon_distance(class_histogram(raw), by_class)
                 if len(by_word) and base[0] >= min_words:
-                    seen = np.zeros(len(words) + 1)
-                    for w in map(place.get, raw.translate(LOWER).split()):
-                        if w is not None:
-                            seen[w] += 1
-                    seen[-1] = len(tokens) - seen.sum()
-                    of_word = shannon_distance(seen, by_word)
+                    at = [place.get(w, -1) for w in raw.translate(LOWER).split()]
+                    of_word = shannon_distance(np.array([np.bincount(own[at], minlength=bins) for own in bin_of]), by_word)
                 rows.append((*base, of_class, of_word))
             columns = list(zip(*rows, strict=True)) or [()] * 7
             yield pa.record_batch(
