@@ -82,7 +82,7 @@ def in_parallel(fn, items, max_workers: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
-def spread(df: DataFrame, rows: int, rows_per_task: int = 10_000) -> DataFrame:
+def spread(df: DataFrame, rows: int, rows_per_task: int = 30_000) -> DataFrame:
     """Spread training rows over tasks before fitting, ``rows_per_task`` each.
 
     The fit samples rows per partition, so partitions depend on the rows alone:

@@ -25,8 +25,9 @@ from panelcast.sources.panel_store import newest, read_versions, write_version
 from panelcast.sources.tables import SCHEMAS, table_path
 
 
-#: About how much a micro-batch reads.
+#: About how many bytes a micro-batch reads.
 BATCH_BYTES_CONF = "panelcast.stream.batch.bytes"
+BATCH_BYTES = 1 << 30
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, columns: Sequence[
     file-name filter, since a file stream always watches a folder.
     """
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, "1g"))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, str(BATCH_BYTES)))
     if store.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         df = reader.option("pathGlobFilter", name).parquet(folder)
