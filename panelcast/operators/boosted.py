@@ -1,7 +1,7 @@
 """One global boosted-tree forecaster over all series, on MLlib.
 
 The model is a ``Pipeline`` of ``VectorAssembler`` and ``GBTRegressor``
-(squared loss); string keys get a ``StringIndexer`` stage in front.  Trees
+(squared loss); text keys enter by their numbers (see ``operators.keys``).  Trees
 are grown with MLlib's distributed histograms, so training scales with the
 cluster; the fitted pipeline scores test rows in batch.
 """
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,22 +79,10 @@ def forecaster(
     settings: BoostedTreeSettings,
     string_key: str | None = None,
 ) -> Pipeline:
-    """The unfitted pipeline; with ``string_key`` that column enters as a number in alphabetical order."""
-    stages = []
-    cols = list(inputs)
-    if string_key is not None:
-        code = key_code_column(string_key)
-        stages.append(
-            StringIndexer(
-                inputCol=string_key, outputCol=f"{string_key}_index", stringOrderType="alphabetAsc", handleInvalid="keep"
-            )
-        )
-        # A sum has no category metadata, so the code is split like any number and needs no bin for each key.
-        stages.append(SQLTransformer(statement=f"SELECT *, {string_key}_index + 0.0D AS {code} FROM __THIS__"))
-        cols = [code if c == string_key else c for c in cols]
-    stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error"))
-    stages.append(settings.regressor())
-    return Pipeline(stages=stages)
+    """The unfitted pipeline; in place of ``string_key`` its number is an input, split like any other."""
+    cols = [key_code_column(c) if c == string_key else c for c in inputs]
+    assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
+    return Pipeline(stages=[assembler, settings.regressor()])
 
 
 def with_label(df: DataFrame, label: str = "demand") -> DataFrame:
@@ -117,7 +105,7 @@ def predict(model: PipelineModel, rows: DataFrame, out: str = "model_prediction"
     """Score rows in batch; forecasts below 0 become 0."""
     scored = model.transform(rows)
     return scored.withColumn(out, clip_nonnegative("raw_prediction")).drop(
-        "features", "raw_prediction", *[c for c in scored.columns if c.endswith(("_code", "_index"))]
+        "features", "raw_prediction", *[c for c in scored.columns if c.endswith("_code")]
     )
 
 
@@ -126,7 +114,7 @@ def tree_model(model: PipelineModel) -> GBTRegressionModel:
 
 
 def input_names(model: PipelineModel) -> list[str]:
-    """Model inputs in order, with a category code reported under its key's name."""
+    """Model inputs in order, with a key's number reported under the key's name."""
     assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][0]
     return [c[: -len("_code")] if c.endswith("_code") else c for c in assembler.getInputCols()]
 

@@ -51,7 +51,11 @@ def compare_forecasts(
     aggs = []
     for i, (_, col) in enumerate(forecasts.items()):
         aggs.extend(M.metric_columns(actual, col, prefix=f"m{i}_"))
-    wide = df.groupBy(*group).agg(*aggs)
+    return comparison_rows(df.groupBy(*group).agg(*aggs), list(forecasts), baseline, group)
+
+
+def comparison_rows(wide: DataFrame, forecasts: Sequence[str], baseline: str, group: Sequence[str] = ()) -> DataFrame:
+    """One row per forecast from rows whose metrics start with ``m0_``, ``m1_`` and so on."""
     per_model = F.array(
         *[
             F.struct(
@@ -65,7 +69,7 @@ def compare_forecasts(
             for i, name in enumerate(forecasts)
         ]
     )
-    b = list(forecasts).index(baseline)
+    b = forecasts.index(baseline)
     rows = wide.select(*group, F.col(f"m{b}_mae").alias("baseline_mae"), F.inline(per_model))
     return rows.select(
         *group,

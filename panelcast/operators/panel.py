@@ -15,6 +15,8 @@ Plan shape, chosen for large inputs:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,26 +45,28 @@ def series_hour_grid(keys: DataFrame, start, end) -> DataFrame:
     return keys.select(F.explode(hour_sequence(start, end)).alias("bucket_ts"), "series_id")
 
 
-def densify(counts: DataFrame, start, end, keys: DataFrame | None = None) -> DataFrame:
+def densify(
+    counts: DataFrame, start, end, keys: DataFrame | None = None, values: Sequence[str] = ("demand",)
+) -> DataFrame:
     """Fill every (key, hour) cell of the period; cells without events get demand 0.
 
     Each non-empty cell also gives the empty hours up to the key's next one, and a
     key's first cell those from the start of the period.  The result is hash
     partitioned by ``series_id``, which the series windows reuse.  ``counts`` must
     hold only cells inside the period, each once.  ``keys`` adds keys without any
-    count; by default the keys are those of ``counts``.
+    count; by default the keys are those of ``counts``.  ``values`` are the columns to fill.
     """
     if keys is not None:
         silent = keys.select("series_id").distinct().join(list_series(counts), "series_id", "left_anti")
-        silent = silent.select(ntz(start).alias("bucket_ts"), "series_id", F.lit(0).cast("long").alias("demand"))
-        counts = counts.select(*PANEL_COLUMNS).unionByName(silent)
+        silent = silent.select(ntz(start).alias("bucket_ts"), "series_id", *[F.lit(0).cast("long").alias(v) for v in values])
+        counts = counts.select(*silent.columns).unionByName(silent)
     series = Window.partitionBy("series_id").orderBy("bucket_ts")
     first = F.when(F.lag("bucket_ts").over(series).isNull(), ntz(start)).otherwise(F.col("bucket_ts"))
     last = plus_hours(F.coalesce(F.lead("bucket_ts").over(series), ntz(end)), -1)
-    spans = counts.select("series_id", "demand", F.col("bucket_ts").alias("counted"), first.alias("first"), last.alias("last"))
+    spans = counts.select("series_id", *values, F.col("bucket_ts").alias("counted"), first.alias("first"), last.alias("last"))
     hours = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("bucket_ts")
-    demand = F.when(F.col("bucket_ts") == F.col("counted"), F.col("demand")).otherwise(0).alias("demand")
-    return spans.select("series_id", "demand", "counted", hours).select("bucket_ts", "series_id", demand)
+    filled = [F.when(F.col("bucket_ts") == F.col("counted"), F.col(v)).otherwise(0).alias(v) for v in values]
+    return spans.select("series_id", *values, "counted", hours).select("bucket_ts", "series_id", *filled)
 
 
 def build_panel(events: DataFrame, rules: EventRules) -> DataFrame:

@@ -4,20 +4,20 @@ Each series keeps its last ``season`` values (actuals, then forecasts) in an
 array.  One step builds the model inputs for the next hour from that array
 (lags and trailing means) and the hour's calendar, scores all series in one
 batch, and shifts the forecast into the array.  The state is one row per
-series with a bounded array, so every step is a narrow job over the series;
+series and time of issue with a bounded array, so every step is a narrow job over
+the series, and forecasts issued at several times take no more steps than one;
 lineage is cut with a reliable checkpoint every few steps.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import clip_nonnegative
-from panelcast.functions.time import check_hourly_period, cyclical, ntz, plus_hours
+from panelcast.functions.time import check_hourly_period, ntz, plus_hours
+from panelcast.operators.features import calendar_columns, cyclical_columns
 from panelcast.plans import common
 from panelcast.plans.backtest import backtest_stage
 from panelcast.plans.common import TRIPS_JOB, ForecastJob, materialize
@@ -29,72 +29,57 @@ def _mean(values: Column, start: int, n: int) -> Column:
     return F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n))
 
 
-def step_inputs(state: DataFrame, ts: dt.datetime, job: ForecastJob) -> DataFrame:
-    """Model inputs for hour ``ts`` from each series' history array (oldest value first)."""
-    season = job.season
+def last_season(panel: DataFrame, end, season: int = 168) -> DataFrame:
+    """(issued_ts, series_id, history): each series' last values before ``end``, oldest first."""
+    _, e = check_hourly_period("2000-01-01", end)
+    recent = panel.where((F.col("bucket_ts") >= plus_hours(ntz(e), -season)) & (F.col("bucket_ts") < ntz(e)))
+    values = F.array_sort(F.collect_list(F.struct("bucket_ts", F.col("demand").cast("double").alias("v"))))
+    history = recent.groupBy("series_id").agg(F.transform(values, lambda s: s["v"]).alias("history"))
+    return history.select(ntz(e).alias("issued_ts"), "series_id", "history")
+
+
+def step_inputs(state: DataFrame, step: int, job: ForecastJob) -> DataFrame:
+    """Model inputs for the hour ``step`` hours after each row's issue, from its history array."""
     hist = F.col("history")
-    t = ntz(ts)
-    hour, dow = F.hour(t), F.weekday(t)
-    hour_sin, hour_cos = cyclical(hour, 24)
-    day_sin, day_cos = cyclical(dow, 7)
-    cols = {
-        "bucket_ts": t,
-        "hour": hour,
-        "day_of_week": dow,
-        "day_of_month": F.dayofmonth(t),
-        "is_weekend": (dow >= 5).cast("int"),
-        "hour_sin": hour_sin,
-        "hour_cos": hour_cos,
-        "day_sin": day_sin,
-        "day_cos": day_cos,
-    }
+    cols = calendar_columns() | cyclical_columns()
     for n in job.lags:
-        cols[f"lag_{n}"] = F.element_at(hist, season - n + 1)
+        cols[f"lag_{n}"] = F.element_at(hist, job.season - n + 1)
     for n in job.windows:
-        cols[f"rolling_mean_{n}"] = _mean(hist, season - n, n)
-    return state.withColumns(cols)
+        cols[f"rolling_mean_{n}"] = _mean(hist, job.season - n, n)
+    return state.withColumn("bucket_ts", plus_hours(F.col("issued_ts"), step)).withColumns(cols)
 
 
-def recursive_forecast(
-    spark: SparkSession,
-    panel: DataFrame,
-    model: PipelineModel,
-    end,
-    horizon: int = 168,
-    job: ForecastJob = TRIPS_JOB,
-    checkpoint_every: int = 8,
+def forecast_from(
+    state: DataFrame, model: PipelineModel, horizon: int, job: ForecastJob = TRIPS_JOB, checkpoint_every: int = 8
 ) -> DataFrame:
-    """Forecast ``horizon`` hours after ``end`` for every series, feeding forecasts back as inputs."""
-    _, e = check_hourly_period("2000-01-01", end)
-    season = job.season
-    if max(job.lags + job.windows) > season:
+    """(issued_ts, bucket_ts, series_id, forecast): the ``horizon`` hours after each issue, forecasts fed back as inputs."""
+    if max(job.lags + job.windows) > job.season:
         raise ValueError("every lag and window must fit in one season of history")
-    recent = panel.where(F.col("bucket_ts") >= plus_hours(ntz(e), -season))
-    state = recent.groupBy("series_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("bucket_ts", F.col("demand").cast("double").alias("v")))),
-            lambda s: s["v"],
-        ).alias("history")
-    ).withColumn("forecasts", F.array().cast("array<double>"))
-    state = materialize(state)
-    for j in range(horizon):
-        ts = e + dt.timedelta(hours=j)
-        scored = model.transform(step_inputs(state, ts, job))
+    state = materialize(state.withColumn("forecasts", F.array().cast("array<double>")))
+    for step in range(horizon):
+        scored = model.transform(step_inputs(state, step, job))
         f = clip_nonnegative("raw_prediction")
         state = scored.select(
+            "issued_ts",
             "series_id",
-            F.concat(F.slice("history", 2, season - 1), F.array(f)).alias("history"),
+            F.concat(F.slice("history", 2, job.season - 1), F.array(f)).alias("history"),
             F.concat("forecasts", F.array(f)).alias("forecasts"),
         )
-        if (j + 1) % checkpoint_every == 0:
+        if (step + 1) % checkpoint_every == 0:
             state = materialize(state)
-    return state.select(
-        "series_id", F.posexplode("forecasts").alias("step", "forecast")
-    ).select(plus_hours(ntz(e), F.col("step")).alias("bucket_ts"), "series_id", "forecast")
+    hours = state.select("issued_ts", "series_id", F.posexplode("forecasts").alias("step", "forecast"))
+    return hours.select("issued_ts", plus_hours(F.col("issued_ts"), F.col("step")).alias("bucket_ts"), "series_id", "forecast")
+
+
+def recursive_forecast(
+    panel: DataFrame, model: PipelineModel, end, horizon: int = 168, job: ForecastJob = TRIPS_JOB, checkpoint_every: int = 8
+) -> DataFrame:
+    """Forecast ``horizon`` hours after ``end`` for every series, feeding forecasts back as inputs."""
+    return forecast_from(last_season(panel, end, job.season), model, horizon, job, checkpoint_every).drop("issued_ts")
 
 
 def recursive_week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week after the data, hour by hour, with the holdout backtest's fitted trees."""
     model, _ = backtest_stage(spark, data_dir).model()
     panel = common.panel(spark, data_dir)
-    return recursive_forecast(spark, panel, model, TRIPS_JOB.rules.end, 168)
+    return recursive_forecast(panel, model, TRIPS_JOB.rules.end, 168)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.metrics import mae, rmse, wape
+from panelcast.functions.metrics import improvement_pct, mae, rmse, wape
 from panelcast.functions.time import ntz, plus_hours
 from panelcast.operators.boosted import (
     IMPORTANCE_SCHEMA,
@@ -37,9 +37,11 @@ from panelcast.operators.boosted import (
 )
 from panelcast.operators.evaluation import series_errors, worst_series
 from panelcast.operators.forecasting import seasonal_naive
+from panelcast.operators.keys import number_keys, with_key_numbers
+from panelcast.operators.ranges import with_ranges
 from panelcast.operators.reshape import hourly_totals
 from panelcast.plans import common
-from panelcast.plans.common import DISPATCH_JOB, TRIPS_JOB, ForecastJob, materialize
+from panelcast.plans.common import DISPATCH_JOB, LIVE_JOB, TRIPS_JOB, ForecastJob, materialize
 from panelcast.session import job_dir
 from panelcast.sources import store
 from panelcast.sources.tables import table_path
@@ -67,6 +69,7 @@ class Backtest:
     importance: DataFrame
     training_rows: int
     testing_rows: int
+    keys: DataFrame | None = None
 
 
 def in_parallel(fn, items, max_workers: int = 4) -> list:
@@ -129,6 +132,10 @@ def run_backtest(
         raise ValueError(f"empty test set: no feature rows at or after the cutoff {cutoff}")
     if n_train == 0:
         raise ValueError(f"empty training set: no feature rows before the cutoff {cutoff}")
+    keys = None
+    if job.string_key:
+        keys = materialize(number_keys(feats.where(F.col("bucket_ts") < c)))
+        feats = with_key_numbers(feats, keys)
     train = feats.where(F.col("bucket_ts") < c)
     test = feats.where(in_test)
     model = fit_forecaster(
@@ -147,19 +154,22 @@ def run_backtest(
         importance=feature_importance(spark, model),
         training_rows=n_train,
         testing_rows=n_test,
+        keys=keys,
     )
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, cutoff: str, string_key: bool = False) -> None:
-    """Store the fitted pipeline together with its input order and cutoff, replacing earlier output."""
+def save_model(spark: SparkSession, model: PipelineModel, path: str, cutoff: str, keys: DataFrame | None = None) -> None:
+    """Store the fitted pipeline with its input order, its cutoff and the numbers of text keys, replacing earlier output."""
     model.write().overwrite().save(f"{path}/pipeline")
+    if keys is not None:
+        store.write_parquet(keys, f"{path}/keys")
     meta = spark.createDataFrame(
         [
             (
                 cutoff[:10],
                 input_names(model),
                 "series_id",
-                "category code from the StringIndexer stage (alphabetical)" if string_key else "plain number",
+                "plain number" if keys is None else "number in the table keys (alphabetical)",
             )
         ],
         MODEL_METADATA,
@@ -175,10 +185,9 @@ def load_model(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, data_dir: str, job: ForecastJob, cutoff: str, horizon_hours) -> str:
-    """Identifies a backtest by its input (path, size, file count, last change) and every setting.
+    """Identifies a backtest by its input files (names, sizes and times) and every setting.
 
-    Only file-system metadata is read, never the data, so the check costs
-    the same at any table size.
+    Only file-system metadata is read, never the data.
     """
     path = table_path(data_dir, job.table)
     text = json.dumps(
@@ -234,7 +243,7 @@ def backtest_stage(
     if store.latest_commit(spark, f"{base}/metrics_table", tag=tag) is None:
         feats = features if features is not None else common.features(spark, data_dir, job)
         bt = run_backtest(spark, feats, job, cutoff=cutoff, horizon_hours=horizon_hours)
-        save_model(spark, bt.model, f"{base}/model", cutoff, job.string_key)
+        save_model(spark, bt.model, f"{base}/model", cutoff, bt.keys)
         store.publish(bt.predictions, f"{base}/predictions", tag=tag)
         store.write_csv(bt.importance, f"{base}/feature_importance")
         store.write_json(bt.metrics, f"{base}/metrics")
@@ -286,15 +295,19 @@ def gbt_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GBT_ORIGINS = ["2025-01-18 00:00:00", "2025-01-25 00:00:00"]
 
+
 def gbt_rolling_origin_backtest(spark: SparkSession, data_dir: str, origins=GBT_ORIGINS) -> DataFrame:
     """Refit at each weekly origin and score the week after it, next to the weekly baseline.
 
-    Each origin is its own backtest stage, so an origin that matches the
-    holdout backtest reuses its stored result; the others are fitted
-    concurrently.
+    Each origin is a backtest stage of its own, which forecasts all that follows it, so
+    jobs with the same origin share one fit.  The origins are fitted concurrently.
     """
-    stages = in_parallel(lambda o: backtest_stage(spark, data_dir, cutoff=o, horizon_hours=168), origins)
-    docs = [bt.metrics.select(ntz(o).alias("origin"), "*") for o, bt in zip(origins, stages)]
+    stages = in_parallel(lambda o: backtest_stage(spark, data_dir, cutoff=o), origins)
+    docs = []
+    for origin, bt in zip(origins, stages):
+        week = bt.predictions.where(F.col("bucket_ts") < plus_hours(ntz(origin), 168))
+        rows = bt.metrics.first()["training_rows"]
+        docs.append(metrics_document(week, origin, rows).select(ntz(origin).alias("origin"), "*"))
     out = docs[0]
     for d in docs[1:]:
         out = out.unionByName(d)
@@ -306,6 +319,35 @@ def gbt_rolling_origin_backtest(spark: SparkSession, data_dir: str, origins=GBT_
     ).orderBy("origin")
 
 
+def forecast_ranges(
+    spark: SparkSession, data_dir: str, calibrate_from="2025-01-18 00:00:00", coverage: float = 0.8, job: ForecastJob = TRIPS_JOB
+) -> DataFrame:
+    """Holdout forecasts with a range that should hold actual demand four times in five.
+
+    The model only knows what lies before the calibration week.  Its errors in that week,
+    series by series, give the ranges of the weeks after it.
+    """
+    predictions = backtest_stage(spark, data_dir, job, cutoff=calibrate_from).predictions
+    return with_ranges(predictions, "model_prediction", job.cutoff, coverage).select(
+        "bucket_ts", "series_id", "demand", "model_prediction", "lower_bound", "upper_bound"
+    )
+
+
+def live_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout backtest as it would have run live, with only the trips received by each hour as inputs."""
+    return headline(backtest_stage(spark, data_dir, LIVE_JOB).metrics)
+
+
+def headline(metrics: DataFrame) -> DataFrame:
+    """A metrics document as one flat row, with the model's gain over the baseline."""
+    return metrics.select(
+        "training_rows",
+        "testing_rows",
+        *[F.col(f"{m}.{k}").alias(f"{m}_{k}") for m in ("baseline", "model") for k in ("mae", "rmse", "wape")],
+        improvement_pct("baseline.mae", "model.mae").alias("mae_improvement_pct"),
+    )
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the stored forecaster and check it reproduces the predictions made before saving.
 
@@ -329,5 +371,5 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest on the dispatch features, with the base code as a category code."""
+    """The backtest on the dispatch features, with the base code's number as an input."""
     return backtest_stage(spark, data_dir, DISPATCH_JOB).metrics

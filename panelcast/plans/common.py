@@ -17,6 +17,7 @@ from panelcast.operators.boosted import BoostedTreeSettings
 from panelcast.operators.evaluation import time_split
 from panelcast.operators.features import DEFAULT_LAGS, DEFAULT_WINDOWS, build_features, model_inputs
 from panelcast.operators.panel import bucket_counts, densify, list_series
+from panelcast.operators.received import received_features
 from panelcast.operators.validation import DISPATCH_RULES, TRIP_RULES, EventRules, valid_events
 from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources.tables import read_raw
@@ -34,6 +35,9 @@ class ForecastJob:
     season: int = 168
     model: BoostedTreeSettings = field(default_factory=BoostedTreeSettings)
     string_key: bool = False
+    #: Whether features count only the events that had been received by each hour.
+    as_received: bool = False
+    arrival_col: str = "ingest_ts"
 
     def with_(self, **kw) -> "ForecastJob":
         return replace(self, **kw)
@@ -48,7 +52,8 @@ class ForecastJob:
 
 
 TRIPS_JOB = ForecastJob()
-DISPATCH_JOB = ForecastJob(table="dispatches", rules=DISPATCH_RULES, string_key=True)
+LIVE_JOB = ForecastJob(as_received=True)
+DISPATCH_JOB = ForecastJob(table="dispatches", rules=DISPATCH_RULES, string_key=True, arrival_col="logged_ts")
 
 
 def read_events(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
@@ -76,6 +81,10 @@ def panel(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> D
 
 
 def features(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
+    """The feature table, from final counts or from what had been received by each hour."""
+    if job.as_received:
+        events = read_raw(spark, data_dir, job.table, [job.rules.ts_col, job.rules.key_col, job.arrival_col])
+        return received_features(events, job.rules, job.arrival_col, job.lags, job.windows)
     return build_features(panel(spark, data_dir, job), job.lags, job.windows)
 
 

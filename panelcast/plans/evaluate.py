@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import metric_columns
+from panelcast.operators.disruptions import disrupted_hours, undisrupted_baseline
 from panelcast.operators.evaluation import (
     compare_forecasts,
     rolling_origin_metrics,
@@ -26,7 +27,9 @@ from panelcast.operators.forecasting import (
 from panelcast.operators.reshape import hourly_totals, series_view
 from panelcast.operators.validation import valid_events
 from panelcast.plans import common
-from panelcast.plans.common import TRIPS_JOB, ForecastJob
+from panelcast.plans.common import TRIPS_JOB, ForecastJob, materialize
+from panelcast.session import job_dir
+from panelcast.sources import store
 from panelcast.sources.tables import read_trips
 
 KEYS = ["bucket_ts", "series_id"]
@@ -123,6 +126,19 @@ def holdout_zone_view(
     ).orderBy("bucket_ts")
 
 
+def disruption_free_baseline(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
+    """The weekly baseline over the holdout, and the same from each hour's latest undisrupted week.
+
+    A storm or an outage of the feed a week earlier is thus not forecast again.  The
+    disrupted hours are stored with their total and usual total.
+    """
+    panel = materialize(common.panel(spark, data_dir, job))
+    hours = materialize(disrupted_hours(panel, job.cutoff))
+    out = f"{job_dir(spark, 'disruption_free_baseline', data_dir)}/disrupted_hours"
+    store.write_parquet(hours.where("disrupted").drop("disrupted").coalesce(1), out)
+    return undisrupted_baseline(panel, hours, job.rules.start, job.cutoff, job.season)
+
+
 def next_week_baseline_forecast(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
     """Weekly-naive forecast for the week after the period, for every zone."""
     panel = common.panel(spark, data_dir, job)

@@ -99,6 +99,52 @@ def _pooled(actual: str, forecast: str, present: str = "TRUE") -> str:
     count(*) FILTER (WHERE NOT {ok}) AS missing_rows"""
 
 
+# Live features and disruptions -------------------------------------------------
+
+
+def _received(name: str, first: int, last: int, share: str = "") -> str:
+    hours = f"t.pickup_ts >= f.bucket_ts - INTERVAL {first} HOUR AND t.pickup_ts < f.bucket_ts - INTERVAL {last} HOUR"
+    return f"count(t.pickup_ts) FILTER (WHERE {hours}){share} AS {name}"
+
+
+LIVE_FEATURE_TABLE = with_ctes(*TRIP_FEATURE_CTES) + f"""SELECT f.bucket_ts, f.series_id, f.demand, f.hour, f.day_of_week, f.day_of_month, f.is_weekend,
+  f.hour_sin, f.hour_cos, f.day_sin, f.day_cos,
+  {_received("lag_1", 1, 0)}, {_received("lag_24", 24, 23)}, {_received("lag_168", 168, 167)},
+  {_received("rolling_mean_24", 24, 0, " / 24.0::DOUBLE")}, {_received("rolling_mean_168", 168, 0, " / 168.0::DOUBLE")}
+FROM feats f LEFT JOIN trips t ON t.pickup_zone = f.series_id AND t.ingest_ts < f.bucket_ts
+  AND t.pickup_ts >= {START} AND t.pickup_ts >= f.bucket_ts - INTERVAL 168 HOUR AND t.pickup_ts < f.bucket_ts
+GROUP BY ALL"""
+
+DISRUPTION_FREE_BASELINE = with_ctes(*TRIP_PANEL_CTES)[:-1] + f""",
+totals AS (SELECT bucket_ts, sum(demand) AS total FROM panel WHERE bucket_ts < {CUTOFF} GROUP BY 1),
+usual AS (
+  SELECT a.bucket_ts, a.total, median(b.total) AS usual FROM totals a
+  JOIN totals b ON a.bucket_ts != b.bucket_ts AND isodow(a.bucket_ts) = isodow(b.bucket_ts) AND hour(a.bucket_ts) = hour(b.bucket_ts)
+  GROUP BY 1, 2),
+fine AS (SELECT bucket_ts FROM usual WHERE NOT (total < usual / 2 OR total > usual * 2)),
+sources AS (
+  SELECT h.bucket_ts, coalesce(max(f.bucket_ts), h.bucket_ts - INTERVAL 168 HOUR) AS source_ts
+  FROM hours h LEFT JOIN fine f ON isodow(f.bucket_ts) = isodow(h.bucket_ts) AND hour(f.bucket_ts) = hour(h.bucket_ts)
+  WHERE h.bucket_ts >= {CUTOFF} GROUP BY h.bucket_ts)
+SELECT p.bucket_ts, p.series_id, p.demand, b.demand::DOUBLE AS baseline_prediction, s.source_ts, a.demand::DOUBLE AS adjusted_prediction
+FROM panel p JOIN sources s USING (bucket_ts)
+JOIN panel b ON b.series_id = p.series_id AND b.bucket_ts = p.bucket_ts - INTERVAL 168 HOUR
+JOIN panel a ON a.series_id = p.series_id AND a.bucket_ts = s.source_ts"""
+
+PANEL_SETTINGS_CHANGE = """WITH valid AS (
+  SELECT date_trunc('hour', pickup_ts) AS bucket_ts, pickup_zone AS series_id FROM trips
+  WHERE pickup_ts >= TIMESTAMP '2025-01-08' AND pickup_ts < TIMESTAMP '2025-02-01' AND pickup_zone BETWEEN 1 AND 265),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2025-01-08', TIMESTAMP '2025-01-31 23:00:00', INTERVAL 1 HOUR)) AS bucket_ts),
+before AS (
+  SELECT DISTINCT pickup_zone AS series_id FROM trips
+  WHERE pickup_ts >= TIMESTAMP '2025-01-01' AND pickup_ts < TIMESTAMP '2025-01-25' AND pickup_zone BETWEEN 1 AND 263),
+counts AS (SELECT bucket_ts, series_id, count(*) AS demand FROM valid GROUP BY ALL)
+SELECT h.bucket_ts, k.series_id, coalesce(c.demand, 0)::BIGINT AS demand,
+  (h.bucket_ts < TIMESTAMP '2025-01-25' AND k.series_id IN (SELECT series_id FROM before)) AS carried_over
+FROM (SELECT DISTINCT series_id FROM counts) k CROSS JOIN hours h
+LEFT JOIN counts c ON c.series_id = k.series_id AND c.bucket_ts = h.bucket_ts"""
+
+
 # Prepare ---------------------------------------------------------------------
 
 VALID_TRIPS = with_ctes(TRIP_VALID) + "SELECT pickup_ts, pickup_zone FROM valid"
@@ -439,6 +485,9 @@ def by_query() -> dict[str, str]:
         "comparison_csv_roundtrip": COMPARISON_CSV_ROUNDTRIP,
         "metrics_json_roundtrip": METRICS_JSON_ROUNDTRIP,
         "late_trip_panel_upsert": LATE_TRIP_PANEL_UPSERT,
+        "live_feature_table": LIVE_FEATURE_TABLE,
+        "disruption_free_baseline": DISRUPTION_FREE_BASELINE,
+        "panel_settings_change": PANEL_SETTINGS_CHANGE,
     }
     from panelcast.streaming.expected_sql import by_stream
 

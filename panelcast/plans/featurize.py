@@ -20,7 +20,7 @@ from panelcast.operators.features import (
     rolling_names,
 )
 from panelcast.plans import common
-from panelcast.plans.common import TRIPS_JOB, ForecastJob
+from panelcast.plans.common import LIVE_JOB, TRIPS_JOB, ForecastJob
 from panelcast.session import job_dir
 from panelcast.sources import store
 
@@ -69,6 +69,13 @@ def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, data_dir, job_dir(spark, "demand_feature_table", data_dir))
 
 
+def live_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as a live forecaster saw it at each hour, without trips that arrived later; stored and read back."""
+    path = f"{job_dir(spark, 'live_feature_table', data_dir)}/features"
+    store.write_parquet(common.features(spark, data_dir, LIVE_JOB), path)
+    return spark.read.parquet(path)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, job: ForecastJob = TRIPS_JOB) -> DataFrame:
     """Each feature row labelled 'train' (before the cutoff) or 'test' (from it on)."""
     return label_split(common.features(spark, data_dir, job), job.cutoff).select(*KEYS, "split")

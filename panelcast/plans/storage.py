@@ -10,18 +10,23 @@
   stopped run leaves nothing visible and a rerun leaves one clean copy.
 * Late-data merge: late-arriving trips update only the stored day folders
   they touch and add the series they introduce.
+* Settings change: a stored panel moves to another period or key range by reading
+  only the trips it lacks.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.metrics import mae, rmse, wape
 from panelcast.functions.time import ntz
-from panelcast.operators.panel import PANEL_COLUMNS, bucket_counts, densify
-from panelcast.operators.validation import valid_events
+from panelcast.operators.panel import PANEL_COLUMNS, bucket_counts, densify, list_series
+from panelcast.operators.validation import EventRules, valid_events
 from panelcast.plans import common, evaluate, prepare
 from panelcast.plans.common import TRIPS_JOB, ForecastJob
 from panelcast.session import job_dir
@@ -166,3 +171,54 @@ def late_trip_panel_upsert(spark: SparkSession, data_dir: str, split=LATE_SPLIT)
     late = bucket_counts(valid_events(trips.where(~received), rules), rules.ts_col, rules.key_col)
     merge_cells(spark, path, late, rules.start, rules.end, additive=True, version=1)
     return read_panel(spark, path).select(*PANEL_COLUMNS, "changed")
+
+
+def settings_note(rules: EventRules) -> str:
+    """The period and key range of a stored panel, for its commit record."""
+    return json.dumps({"start": str(rules.start), "end": str(rules.end), "key_range": rules.key_range})
+
+
+def stored_settings(spark: SparkSession, path: str, rules: EventRules) -> EventRules:
+    """``rules`` with the period and key range that the stored panel was built with."""
+    note = json.loads(store.latest_commit(spark, path)["note"])
+    return replace(rules, start=note["start"], end=note["end"], key_range=note["key_range"] and tuple(note["key_range"]))
+
+
+def panel_with_settings(stored: DataFrame, old: EventRules, new: EventRules, events: DataFrame) -> DataFrame:
+    """The panel that ``new`` asks for, from one built with ``old`` and the events that it lacks.
+
+    Cells in both settings are taken over, so only events outside the old period or key
+    range are counted.  A series stays if it has an event under the new settings.
+    ``carried_over`` is true for cells that the stored panel had, zeros included.
+    """
+    hour, key = F.col("bucket_ts"), F.col("series_id")
+    in_both = (hour >= ntz(new.start)) & (hour < ntz(new.end))
+    if new.key_range is not None:
+        in_both = in_both & key.between(*new.key_range)
+    kept = stored.where(in_both)
+    lacking = events.where(new.is_valid() & ~(old.in_period() & old.in_key_range()))
+    counts = kept.where("demand > 0").select(*PANEL_COLUMNS).unionByName(bucket_counts(lacking, new.ts_col, new.key_col))
+    known = list_series(kept).withColumn("known", F.lit(True))
+    carried = F.col("known").isNotNull() & (hour >= ntz(old.start)) & (hour < ntz(old.end))
+    panel = densify(counts, new.start, new.end).join(known, "series_id", "left")
+    return panel.select(*PANEL_COLUMNS, carried.alias("carried_over"))
+
+
+def change_panel_settings(spark: SparkSession, path: str, new: EventRules, events: DataFrame) -> DataFrame:
+    """Bring the stored panel in line with new settings, as its next version, and read it back."""
+    old = stored_settings(spark, path, new)
+    moved = panel_with_settings(store.read_latest(spark, path), old, new, events)
+    return spark.read.parquet(store.publish(moved, path, note=settings_note(new)))
+
+
+FIRST_SETTINGS = replace(TRIPS_JOB.rules, start="2025-01-01 00:00:00", end="2025-01-25 00:00:00", key_range=(1, 263))
+NEXT_SETTINGS = replace(TRIPS_JOB.rules, start="2025-01-08 00:00:00", end="2025-02-01 00:00:00", key_range=(1, 265))
+
+
+def panel_settings_change(
+    spark: SparkSession, data_dir: str, first: EventRules = FIRST_SETTINGS, then: EventRules = NEXT_SETTINGS
+) -> DataFrame:
+    """Store the panel with one period and zone range, then move it to others."""
+    path = f"{job_dir(spark, 'panel_settings_change', data_dir)}/panel"
+    store.publish(common.panel(spark, data_dir, TRIPS_JOB.with_(rules=first)), path, note=settings_note(first))
+    return change_panel_settings(spark, path, then, read_trips(spark, data_dir, [then.ts_col, then.key_col]))

@@ -4,6 +4,10 @@ Every update writes its rows under a version number of its own, and readers take
 the newest row of each key.  Nothing that is stored is touched, so a job that
 stops midway leaves the table as it was, and when it runs again its version
 replaces whatever it had written.
+
+From time to time the newest rows of all earlier versions are gathered in one folder.
+Readers start from the latest of these, so a table costs as much to read after a
+thousand updates as after ten.
 """
 
 from __future__ import annotations
@@ -27,12 +31,38 @@ def write_version(df: DataFrame, path: str, version: int, day_col: str = "bucket
     df.write.mode("overwrite").partitionBy(day_col).parquet(f"{path}/version={version}")
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """{number: path} of the folders called ``name=number``."""
+    listed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = listed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(listed)] if fs.exists(listed) else []
+    return {int(n.split("=")[1]): f"{path}/{n}" for n in names if n.startswith(f"{name}=")}
+
+
 def read_versions(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All stored rows with their ``version``, or those of versions below ``before``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, version int")
-    rows = spark.read.schema(f"{schema}, version int").parquet(path)
-    return rows if before is None else rows.where(F.col("version") < before)
+    """All stored rows with their ``version``, or those of versions below ``before``.
+
+    Of versions that have been gathered, only the newest row of each key is left.
+    """
+    gathered = {n: p for n, p in numbered_folders(spark, f"{path}/_gathered", "below").items() if before is None or n <= before}
+    gathered = {n: p for n, p in gathered.items() if path_exists(spark, f"{p}/_SUCCESS")}
+    first = max(gathered, default=0)
+    later = [p for n, p in numbered_folders(spark, path, "version").items() if n >= first and (before is None or n < before)]
+    rows = spark.createDataFrame([], f"{schema}, version int")
+    if later:
+        rows = spark.read.schema(f"{schema}, version int").option("basePath", path).parquet(*later)
+    if gathered:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(gathered[first]).withColumn("version", F.lit(first - 1)))
+    return rows
+
+
+def gather_versions(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: int, every: int = 50, day_col: str = "bucket_date"
+) -> None:
+    """Every so many versions, store the newest row of each key of all versions below ``version`` in one folder."""
+    if version > 0 and version % every == 0:
+        rows = newest(read_versions(spark, path, schema, before=version), keys)
+        rows.write.mode("overwrite").partitionBy(day_col).parquet(f"{path}/_gathered/below={version}")
 
 
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,6 +99,7 @@ def merge_cells(
     ``changed = true``.  Updates must lie inside the period.
     """
     ensure_checkpoint_dir(spark)
+    gather_versions(spark, path, schema_for(key_type), CELL, version)
     updates = updates.select("series_id", "bucket_ts", F.col("demand").alias("update")).checkpoint()
     days = [r[0] for r in updates.select(F.to_date("bucket_ts")).distinct().collect()]
     stored = read_panel(spark, path, key_type, before=version)

@@ -50,16 +50,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def content_signature(spark: SparkSession, path: str) -> dict:
-    """Size, file count and last change of a file or folder, from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hadoop_path)
-    return {
-        "bytes": int(summary.getLength()),
-        "files": int(summary.getFileCount()),
-        "modified_ms": int(fs.getFileStatus(hadoop_path).getModificationTime()),
-    }
+    """Size, number and a digest of the names, sizes and times of all files in a file or folder.
+
+    No file is opened, and the list stays on the executors.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), F.bit_xor(listed).alias("digest")).first()
+    return row.asDict()
 
 
 def commit_log(spark: SparkSession, path: str) -> DataFrame | None:

@@ -21,7 +21,7 @@ from panelcast.functions.time import floor_hour, plus_hours
 from panelcast.operators.validation import EventRules
 from panelcast.plans.common import materialize
 from panelcast.sources import store
-from panelcast.sources.panel_store import newest, read_versions, write_version
+from panelcast.sources.panel_store import gather_versions, newest, read_versions, write_version
 from panelcast.sources.tables import SCHEMAS, table_path
 
 
@@ -51,11 +51,11 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, columns: Sequence[
 
 
 def store_totals(
-    path: str, after: Callable[[SparkSession, DataFrame, int], None] | None = None
+    path: str, keys: Sequence[str] = ("bucket_date", "bucket_ts", "series_id"), after: Callable[[SparkSession, DataFrame, int], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores the new totals of the keys a batch changed.
 
-    A batch costs what it changed and touches nothing that is stored.  ``after``
+    A batch costs what it changed and touches nothing that is stored.  ``keys`` name a total.  ``after``
     receives the changed rows and the batch's number, for tables kept in step with
     this one.
     """
@@ -63,6 +63,8 @@ def store_totals(
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = batch if "bucket_date" in batch.columns else batch.withColumn("bucket_date", F.to_date("bucket_ts"))
         updates = updates if after is None else materialize(updates)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in updates.schema)
+        gather_versions(batch.sparkSession, path, schema, keys, batch_id)
         write_version(updates, path, batch_id)
         if after is not None:
             after(batch.sparkSession, updates, batch_id)
@@ -117,7 +119,7 @@ def maintain_counts(
     events = read_feed(spark, data_dir, table, cols)
     counts = hourly_count_stream(events, rules, allowed_lateness_hours)
     path = f"{out}/counts"
-    writer = counts.writeStream.outputMode("update").foreachBatch(store_totals(path, after))
+    writer = counts.writeStream.outputMode("update").foreachBatch(store_totals(path, after=after))
     run_to_end(writer, checkpoint or f"{path}/_checkpoint")
     return path
 

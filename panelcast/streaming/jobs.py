@@ -82,7 +82,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(late_us).alias("max_lateness_us"),
     )
     path = f"{out}/lateness"
-    writer = stats.writeStream.outputMode("update").foreachBatch(store_totals(path))
+    writer = stats.writeStream.outputMode("update").foreachBatch(store_totals(path, ["series_id", "bucket_date"]))
     run_to_end(writer, f"{path}/_checkpoint")
     schema = "series_id bigint, valid_trips bigint, late_trips bigint, max_lateness_us bigint, bucket_date date"
     return newest(read_versions(spark, path, schema), ["series_id", "bucket_date"]).select(

@@ -45,7 +45,7 @@ def test_recursive_forecast_matches_step_by_step(spark):
     model = fit_forecaster(feats, model_inputs(), TINY)
     got = {
         (r.series_id, r.bucket_ts): r.forecast
-        for r in recursive_forecast(spark, panel, model, END, horizon=5, checkpoint_every=2).collect()
+        for r in recursive_forecast(panel, model, END, horizon=5, checkpoint_every=2).collect()
     }
     assert len(got) == 15
     history = {}

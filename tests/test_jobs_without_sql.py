@@ -54,7 +54,9 @@ def test_approx_distinct_trips_within_two_percent(spark, folder):
         assert r.approx_distinct_trips <= 1.02 * r.valid_rows
 
 
-def test_report_sections_agree_with_the_archive_jobs(spark, folder):
+def test_report_sections_agree_with_the_archive_jobs(spark, folder, monkeypatch):
+    original = report.backtest_stage
+    monkeypatch.setattr(report, "backtest_stage", lambda s, d, job=SMALL, **kw: original(s, d, SMALL, **kw))
     rows = report.forecast_report_headlines(spark, folder)
     kpis = {r.run_id: r for r in archive.archive_run_kpis(spark, folder).collect()}
     head = {
@@ -64,7 +66,15 @@ def test_report_sections_agree_with_the_archive_jobs(spark, folder):
         if k.model_mae is not None:
             assert head[(run, "model_mae")] == pytest.approx(k.model_mae)
     sections = {r.section for r in rows.select("section").distinct().collect()}
-    assert sections == {"headline", "hourly_totals", "zone_view", "model_comparison", "worst_zones"}
+    assert sections == {"headline", "hourly_totals", "zone_view", "model_comparison", "importance", "worst_zones"}
+    ranked = [r.value for r in rows.where("section = 'importance'").collect()]
+    assert len(ranked) == 14 and sum(ranked) == pytest.approx(1)
+    totals = {(r.run_id, r.bucket_ts): r.actual_demand for r in archive.archive_hourly_totals(spark, folder).collect()}
+    mine = rows.where("section = 'hourly_totals' AND name = 'actual_demand'").collect()
+    assert {(r.run_id, r.bucket_ts): r.value for r in mine} == pytest.approx(totals)
+    worst = {(r.run_id, r.series_id): r.mean_absolute_error for r in archive.archive_worst_zones(spark, folder).collect()}
+    mine = rows.where("section = 'worst_zones' AND name = 'mean_absolute_error'").collect()
+    assert {(r.run_id, r.series_id): r.value for r in mine} == pytest.approx(worst)
 
 
 def test_end_to_end_resumes_without_duplicating_stored_rows(spark, folder):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import os
 import tempfile
 
@@ -54,9 +55,22 @@ def test_content_signature_changes_when_files_are_added(spark):
     assert after["files"] > before["files"] and after["bytes"] > before["bytes"]
 
 
+def test_content_signature_changes_when_a_file_is_replaced_by_one_of_equal_size(spark):
+    folder = tempfile.mkdtemp(prefix="store-test-")
+    for name in ("a", "b"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("12345")
+    before = store.content_signature(spark, folder)
+    assert store.content_signature(spark, folder) == before
+    with open(f"{folder}/a", "w") as f:
+        f.write("54321")
+    os.utime(f"{folder}/a", (1_700_000_000, 1_700_000_000))
+    after = store.content_signature(spark, folder)
+    assert (after["files"], after["bytes"]) == (before["files"], before["bytes"]) and after != before
+
+
 def test_panel_build_keeps_its_row_counts_in_the_commit_record(spark, root):
     import json
-    import os
 
     from panelcast.plans.prepare import build_and_store_panel
 
