@@ -3,9 +3,9 @@
 Within ``max_edits`` edits, a line cut into ``max_edits + 1`` segments keeps at
 least one segment whole.  So each distinct line is indexed under its segments and
 looks up the substrings of its own that could be a segment of a line of equal or
-smaller length.  Lines that meet there are compared by their letters' parity first
-and then by a bit-parallel edit distance that only follows a band around the
-diagonal.
+smaller length.  Lines that meet there are compared by the parity of their letter
+pairs first, which tells apart lines that only have a passage in common, and then by
+a bit-parallel edit distance that only follows a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.common import materialize, read_documents, salted_join
 
-#: Letters whose counts are compared before two lines are.
-LETTERS = "abcdefghijklmnopqrstuvwy"
+def pair_parity(line: Column) -> Column:
+    """64 bits, each turned by every occurrence of the pairs of neighbouring characters that fall to it.
 
-
-def letter_parity(line: Column) -> Column:
-    """A bit for each letter that occurs an odd number of times; an edit turns two at most."""
-    size = F.octet_length(line)
-    odd = [((size - F.octet_length(F.replace(line, F.lit(c)))) % 2) * (1 << i) for i, c in enumerate(LETTERS)]
-    return sum(odd[1:], odd[0])
+    An edit takes away two pairs at most and adds two, so it turns four bits at most.
+    """
+    letters = F.split(line, "")
+    pairs = F.zip_with(letters, F.slice(letters, 2, F.char_length(line)), lambda a, b: F.xxhash64(a, b))
+    bit = F.lit(1).cast("long")
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", bit, F.pmod(pair, F.lit(64)).cast("int"))))
 
 
 def segments(n: Column, count: int) -> list[tuple[Column, Column]]:
@@ -135,7 +135,7 @@ def near_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
     """(later): lines near another one that occurs first.
 
     Most segments occur in one line only.  Just the lines that share one are looked
-    at further, so letters are counted and texts compared for few of them.
+    at further, so pairs of letters are hashed and texts compared for few of them.
     """
     n = F.char_length("line")
     keys = [(k, True) for k in segment_keys(F.col("line"), F.col("n"), max_edits)]
@@ -145,10 +145,10 @@ def near_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
     by_key = entries.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most"), F.max("own").alias("indexed"))
     shared = by_key.where("least != most and indexed").select("key")
     met = entries.join(shared, "key").groupBy("h").agg(F.collect_list(F.struct("key", "own")).alias("keys"))
-    lines = materialize(distinct.join(met, "h").withColumn("parity", letter_parity(F.col("line"))))
+    lines = materialize(distinct.join(met, "h").withColumn("parity", pair_parity(F.col("line"))))
     met = lines.select("h", "parity", F.explode("keys").alias("e")).select("h", "parity", "e.*")
     other = met.where(~F.col("own")).select(F.col("key").alias("key2"), F.col("h").alias("h2"), F.col("parity").alias("parity2"))
-    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 2 * max_edits
+    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity2"))) <= 4 * max_edits
     pairs = met.where("own").join(other, (F.col("key") == F.col("key2")) & (F.col("h") != F.col("h2")) & close).select("h", "h2").distinct()
     shorter = lines.select("h", F.col("line").alias("a"), F.col("first").alias("first_a"))
     longer = lines.select(F.col("h").alias("h2"), F.col("line").alias("b"), F.col("first").alias("first_b"))
@@ -164,8 +164,8 @@ def repeated_lines(
     A line goes if the same line, or one within ``max_edits`` edits, occurs in a
     document with a smaller id or further up in the same one.  Spaces around lines
     don't count.  Lines of fewer than ``min_chars`` characters always stay.  Null
-    texts have no lines.  Rows with the same id are taken as one document with the
-    lines of all.  Lines are told apart by a 64-bit hash.
+    texts have no lines.  Rows that share an id are taken as equal, and are one
+    document.  Lines are told apart by a 64-bit hash.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
@@ -179,7 +179,7 @@ def repeated_lines(
     facts = facts.where("times > 1 or later is not null")
     judged = salted_join(occurrences, facts, ["h"], "id")
     goes = F.col("later").isNotNull() | (F.col("first").isNotNull() & (F.struct("id", "at") != F.col("first")))
-    flags = judged.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce(goes, F.lit(False)).alias("goes")))).alias("f"))
+    flags = judged.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", F.coalesce(goes, F.lit(False)).alias("goes")))).alias("f"))
     return flags.select(F.col("id").alias(id_col), F.size("f").alias("n_lines"), F.col("f.goes").alias("removed"))
 
 
@@ -187,7 +187,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The documents without repeated lines, with their own columns.
 
     A document all of whose lines go stays, with an empty text.  A column
-    ``n_chars`` is brought up to date.  Ids should be unique.
+    ``n_chars`` is brought up to date.  A row given twice stays twice.
     """
     flags = repeated_lines(docs, id_col, text_col, **options).select(F.col(id_col).alias("line_id_"), F.col("removed").alias("line_removed_"))
     joined = docs.join(flags, docs[id_col] == F.col("line_id_"), "left")
