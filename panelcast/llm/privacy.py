@@ -5,7 +5,8 @@ A name or place in the same text can reveal the same person without any of these
 the corpus is asked how much a term tells about an identifier: the pointwise
 mutual information of both, as a share of the identifier's own information.
 It is 1 for a term that occurs in no other text and 0 for one that says
-nothing.  Terms above one threshold are generalised, above another removed.
+nothing.  Names above one threshold are generalised, above another removed; which
+terms are names is learned from how often documents capitalise them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,107 +88,123 @@ def entity(kind: str, found: str) -> bytes:
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 PLACE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-WORDS = pa.struct([("term", pa.string()), ("places", pa.list_(PLACE))])
+NAMES = pa.struct([("term", pa.int64()), ("places", pa.list_(PLACE))])
+
+
+def term_hash(term: str) -> int:
+    return int(np.uint64(xxhash.xxh64_intdigest(utf8(term))).view(np.int64))
+
+
+def possible_names(text: str, spans: list[tuple[str, int, int]]) -> dict[str, list[dict[str, int]]]:
+    """{term in lower case: all its places} of terms that stand where only a name is capitalised.
+
+    That is within a sentence, or before another capitalised word.
+    """
+    places: dict[str, list[dict[str, int]]] = {}
+    names = set()
+    last = None  # a capitalised word at the start of a sentence, and its end
+    for m in terms_outside(text, spans):
+        term = m[0].lower()
+        places.setdefault(term, []).append({"start": m.start(), "end": m.end()})
+        if m[0][0].isupper():
+            if last and m.start() == last[1] + 1:
+                names |= {last[0], term}
+            before = text[max(0, m.start() - 8) : m.start()].rstrip(" \"'(")
+            if before and before[-1] not in ".!?:\n\r\t":
+                names.add(term)
+            last = (term, m.end())
+        else:
+            last = None
+    return {term: at for term, at in places.items() if term in names}
 
 
 def private_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, digest of the text, spans, entities, words): one row per document, without its text.
+    """(id, digest of the text, spans, entities, names): one row per document, without its text.
 
-    ``words`` has all terms of a text with identifiers and where they stand; other texts have none.
+    ``names`` has the possible names of a text with identifiers and where they stand; other texts have none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digest, spans, entities, words = [], [], [], []
+            digest, spans, entities, names = [], [], [], []
             for text in batch[1].to_pylist():
                 found = identifiers(text or "")
-                places: dict[str, list[dict[str, int]]] = {}
-                for m in terms_outside(text, found) if found else ():
-                    places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
                 digest.append(text_digest(text))
                 spans.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in found])
                 entities.append(list({entity(kind, text[a:b]) for kind, a, b in found}))
-                words.append([{"term": t, "places": p} for t, p in places.items()])
+                names.append([{"term": term_hash(t), "places": p} for t, p in possible_names(text, found).items()] if found else [])
             columns = [pa.array(digest, pa.binary()), pa.array(spans, pa.list_(SPAN)), pa.array(entities, pa.list_(pa.binary()))]
-            yield pa.record_batch([batch[0], *columns, pa.array(words, pa.list_(WORDS))], names=["id", "digest", "spans", "entities", "words"])
+            yield pa.record_batch([batch[0], *columns, pa.array(names, pa.list_(NAMES))], names=["id", "digest", "spans", "entities", "names"])
 
-    span, word = "struct<kind:string,start:int,end:int>", "struct<term:string,places:array<struct<start:int,end:int>>>"
+    span, name = "struct<kind:string,start:int,end:int>", "struct<term:long,places:array<struct<start:int,end:int>>>"
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_col)
-    return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans array<{span}>, entities array<binary>, words array<{word}>")
+    return rows.mapInArrow(scan, f"id {id_type}, digest binary, spans array<{span}>, entities array<binary>, names array<{name}>")
 
 
 def term_frequencies(docs: DataFrame, text_col: str) -> DataFrame:
-    """(term, of_term): in how many different texts each term occurs.
+    """(term, of_term, as_name): in how many documents each term occurs, and in how many capitalised.
 
-    Copies of a text are dropped in each task first, so that a text which many
-    documents copy reaches its next task once from each.  There, copies follow one another.
+    Terms are counted in each task first, which holds 300,000 different ones at most,
+    and are shuffled as 64-bit hashes.
     """
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in batches:
-            rows = {}
-            for text in batch[0].to_pylist():
-                if text and (digest := text_digest(text)) not in seen:
-                    seen.add(digest)
-                    rows[digest] = " ".join({m[0].lower() for m in terms_outside(text, identifiers(text))})
-            yield pa.record_batch([pa.array(list(rows), pa.binary()), pa.array(list(rows.values()), pa.string())], names=["digest", "terms"])
-            if len(seen) > 300_000:
-                seen.clear()
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: Counter[str] = Counter()
+        seen: Counter[str] = Counter()
+        named: Counter[str] = Counter()
 
         def sent() -> pa.RecordBatch:
-            out = pa.record_batch([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.int64())], names=["term", "n"])
-            sums.clear()
-            return out
+            columns = [[term_hash(t) for t in seen], list(seen.values()), [named[t] for t in seen]]
+            seen.clear()
+            named.clear()
+            return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["term", "n", "as_name"])
 
-        last = None
         for batch in batches:
-            for digest, terms in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                if digest != last:
-                    sums.update(terms.split())
-                    last = digest
-                if len(sums) > 300_000:
+            for text in batch[0].to_pylist():
+                terms = set(TERM.findall(text or ""))
+                seen.update({t.lower() for t in terms})
+                named.update({t.lower() for t in terms if t[0].isupper()})
+                if len(seen) > 300_000:
                     yield sent()
         yield sent()
 
-    texts = docs.select(text_col).mapInArrow(list_terms, "digest binary, terms string").repartition("digest").sortWithinPartitions("digest")
-    return texts.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("of_term"))
+    counted = docs.select(text_col).mapInArrow(count, "term long, n long, as_name long")
+    return counted.groupBy("term").agg(F.sum("n").alias("of_term"), F.sum("as_name").alias("as_name"))
 
 
-def identifier_groups(found: DataFrame) -> DataFrame:
-    """(digest, grp, of_entity): the groups of identifiers in each text, and in how many texts a group is.
+def identifier_groups(texts: DataFrame) -> DataFrame:
+    """(digest, grp, of_entity): the groups of identifiers in each text, and in how many documents a group is.
 
     Identifiers that occur in exactly the same texts are given away by the same
     terms.  They form one group, so a long list of addresses costs no more than one.
     """
-    mentions = found.select("digest", F.explode("entities").alias("entity")).distinct()
-    texts = [F.bit_xor(F.xxhash64("digest", F.lit(seed))) for seed in (1, 2)]
-    groups = mentions.groupBy("entity").agg(F.count("*").alias("of_entity"), F.struct(*texts).alias("grp"))
+    mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
+    same = [F.bit_xor(F.xxhash64("digest", F.lit(seed))) for seed in (1, 2)]
+    groups = mentions.groupBy("entity").agg(F.sum("copies").alias("of_entity"), F.struct(*same).alias("grp"))
     return salted_join(mentions, groups, ["entity"], "digest").select("digest", "grp", "of_entity").distinct()
 
 
-def revealing_terms(found: DataFrame, frequencies: DataFrame, texts: int, above: float) -> DataFrame:
-    """(digest, term, places, revealed): terms that give away more than a share ``above`` of an identifier in the same text.
+def revealing_terms(found: DataFrame, frequencies: DataFrame, documents: int, above: float) -> DataFrame:
+    """(digest, term, places, revealed): names that give away more than a share ``above`` of an identifier in the same text.
 
-    One text with both is enough: a term that is rare in all documents reveals an
-    identifier that is seen once.  All counts are of different texts, so copies
-    of a text change nothing.
+    Most rare words would do so by chance.  So a term must also be used as a name: it is
+    capitalised in most documents that have it.  One text with both is then enough.  All
+    counts are of documents, so copies of a text leave the shares as they are.
     """
-    n = F.lit(float(max(texts, 2)))
+    n = F.lit(float(max(documents, 2)))
 
     def revealed(both: Column) -> Column:
         told = F.log(n * both / (F.col("of_term") * F.col("of_entity"))) / F.log(n / F.least("of_entity", n - 1))
         return F.greatest(F.lit(0.0), F.least(F.lit(1.0), told))
 
-    words = found.select("digest", "words").dropDuplicates(["digest"]).select("digest", F.inline("words")).join(frequencies, "term")
+    firsts = [F.first(c).alias(c) for c in ("entities", "names")]
+    texts = materialize(found.groupBy("digest").agg(F.count("*").alias("copies"), *firsts))
+    names = texts.select("digest", "copies", F.inline("names"))
+    used = frequencies.where("2 * as_name > of_term").join(names.select("term").distinct(), "term", "left_semi")
+    names = salted_join(names, used, ["term"], "digest").where("of_term is not null")
     # Most terms are too common to reveal anything, even if they always stood with the identifier.
-    able = words.join(identifier_groups(found), "digest").where(revealed(F.least("of_term", "of_entity")) > above)
-    able = materialize(able)
-    together = able.groupBy("grp", "term", "of_term", "of_entity").agg(F.count("*").alias("both"))
+    able = materialize(names.join(identifier_groups(texts), "digest").where(revealed(F.least("of_term", "of_entity")) > above))
+    together = able.groupBy("grp", "term", "of_term", "of_entity").agg(F.sum("copies").alias("both"))
     pairs = together.select("grp", "term", revealed(F.col("both")).alias("revealed")).where(F.col("revealed") > above)
     hidden = salted_join(able.select("digest", "grp", "term", "places"), pairs, ["grp", "term"], "digest").where("revealed is not null")
     return hidden.groupBy("digest", "term").agg(F.first("places").alias("places"), F.max("revealed").alias("revealed"))
@@ -198,16 +217,15 @@ def find_private(
     generalise_above: float = 0.6,
     remove_above: float = 0.85,
 ) -> DataFrame:
-    """(id, spans, terms): identifiers of each document and the terms to hide.
+    """(id, spans, terms): identifiers of each document and the names to hide.
 
     ``spans`` has kind, start and end in code points, end exclusive.  ``terms``
     has start, end and whether the term is removed or only generalised, for every
-    place where a revealing term stands.  Null and empty texts have none.
+    place where a revealing name stands.  Null and empty texts have none.
     """
     scanned = materialize(private_spans(docs, id_col, text_col))
     found = scanned.where(F.size("spans") > 0)
-    texts = scanned.select("digest").distinct().count()
-    hidden = revealing_terms(found, term_frequencies(docs, text_col), texts, generalise_above)
+    hidden = revealing_terms(found, term_frequencies(docs, text_col), scanned.count(), generalise_above)
     action = F.when(F.col("revealed") > remove_above, "remove").otherwise("generalise")
     places = F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.col("action").alias("action")))
     terms = hidden.withColumn("action", action).groupBy("digest").agg(F.array_sort(F.flatten(F.collect_list(places))).alias("terms"))
@@ -219,8 +237,8 @@ def find_private(
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with identifiers replaced by their kind, and revealing terms
-    replaced by ``[TERM]`` or removed.  Options as for :func:`find_private`; ids must be unique."""
-    found = find_private(docs, id_col, text_col, **options).select(F.col(id_col).alias("pii_id_"), "spans", "terms")
+    replaced by ``[TERM]`` or removed.  Options as for :func:`find_private`.  Rows that share an id are taken as equal, and a row given twice stays twice."""
+    found = find_private(docs, id_col, text_col, **options).dropDuplicates([id_col]).select(F.col(id_col).alias("pii_id_"), "spans", "terms")
 
     @F.pandas_udf("string")
     def masked(texts, spans, terms):
