@@ -44,6 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def one_row_per_id(docs: DataFrame, id_col: str) -> DataFrame:
+    """The table without repeated rows; rows that share an id are taken as equal.
+
+    Only ids are counted.  Texts are shuffled for those ids alone that do repeat.
+    """
+    repeated = materialize(docs.groupBy(id_col).agg(F.count("*").alias("n")).where("n > 1").select(id_col))
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns))
+
+
 def in_bucket(key: Column, modulus: int, remainder: int) -> Column:
     """Whether crc32 of the key as text leaves this remainder: a split that reruns repeat."""
     return F.crc32(key.cast("string").cast("binary")) % modulus == remainder

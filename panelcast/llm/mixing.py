@@ -12,7 +12,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 
-from panelcast.llm.common import WORD, materialize, read_documents
+from panelcast.llm.common import WORD, materialize, one_row_per_id, read_documents
 
 WEIGHTS = (5, 2, 1)
 
@@ -59,7 +59,7 @@ def sample_copies(
 
     Null texts have size 0; documents without words are never taken.  A null
     source is a source of its own.  The same ids, sizes and seed give the same
-    mix; equal ranks are ordered by id.  Ids should be unique.
+    mix; equal ranks are ordered by id.  Rows that share an id are one document.
 
     Ranks are summed in 4,096 steps for each source, so that only the one step in
     which the target is reached is put in order: no task sorts a whole source.
@@ -69,7 +69,7 @@ def sample_copies(
             F.col(id_col).alias("id"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        )
+        ).dropDuplicates(["id"])
     )
     spark = docs.sparkSession
     plan = source_targets(sized.groupBy("source").agg(F.sum("size")), weights, share, most_copies)
@@ -124,8 +124,9 @@ def sample_copies(
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns.
 
-    Documents that aren't taken are left out.  Options as for :func:`sample_copies`.
+    Documents that aren't taken are left out, and a row given twice counts once.  Options as for :func:`sample_copies`.
     """
+    docs = one_row_per_id(docs, id_col)
     copies = sample_copies(docs, id_col=id_col, **options).where("copies > 0").select(F.col(id_col).alias("mix_id_"), F.col("copies").alias("mix_copies_"))
     taken = docs.join(copies, F.col(id_col) == F.col("mix_id_"))
     return taken.withColumn("mix_copy_", F.explode(F.sequence(F.lit(1), "mix_copies_"))).select(*[docs[c] for c in docs.columns])

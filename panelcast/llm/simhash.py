@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import LOWER, materialize, read_documents, salted_join, utf8
+from panelcast.llm.common import LOWER, materialize, one_row_per_id, read_documents, salted_join, utf8
 
 SEED = 42
 
@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest id."""
+    """The documents without near-duplicates: of each group, the one with the smallest id, once."""
+    docs = one_row_per_id(docs, id_col)
     groups = near_duplicates(docs, id_col, text_col, **options)
     kept = groups.where(F.col(id_col) == F.col("component")).select(F.col(id_col).alias("kept_id_")).distinct()
     return docs.join(kept, docs[id_col] == F.col("kept_id_"), "left_semi")
