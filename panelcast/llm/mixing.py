@@ -2,9 +2,10 @@
 
 Every source gets a target in words.  A source with a target of 1.4 times its
 size gives every document once for certain, and 0.4 times its words again by
-sampling.  For the sampled part, documents are ranked by the odds of a random
+sampling.  In the sampled part, longer documents have the better chance, since
+they hold more connected text.  Documents are ranked by the odds of a random
 number over the odds of being included, and taken in this order up to the
-target.  One last document, the one whose size fits best, closes the gap.
+target.  One last document or one exchange, whichever fits best, closes the gap.
 """
 
 from __future__ import annotations
@@ -17,27 +18,44 @@ from panelcast.llm.common import WORD, materialize, one_row_per_id, read_documen
 WEIGHTS = (5, 2, 1)
 
 
-def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most_copies: float) -> list[tuple[str | None, int, float]]:
-    """(source, size, target) by code point, null last.  ``sizes``: one row per source.
-
-    Sources' weights repeat in this order.  A target stops at ``most_copies``
-    times its source's size; what that leaves is shared again among the others.
-    The number of sources is taken to be small enough for the driver.
-    """
-    rows = sorted(((r[0], int(r[1])) for r in sizes.collect()), key=lambda r: (r[0] is None, r[0] or ""))
-    weight = {i: weights[i % len(weights)] for i in range(len(rows))}
-    target = dict.fromkeys(weight, 0.0)
-    left, open_ = share * sum(n for _, n in rows), set(weight)
+def shared_out(amount: float, weights: list[float], limits: list[float]) -> list[float]:
+    """``amount`` shared by weight; what exceeds an item's limit is shared again among the others."""
+    given, open_ = [0.0] * len(weights), {i for i, most in enumerate(limits) if most > 0}
     while open_:
-        total = sum(weight[i] for i in open_)
-        full = {i for i in open_ if left * weight[i] / total > most_copies * rows[i][1]}
+        total = sum(weights[i] for i in open_)
+        full = {i for i in open_ if amount * weights[i] / total > limits[i]}
+        for i in full or open_:
+            given[i] = float(limits[i]) if full else amount * weights[i] / total
         if not full:
-            target |= {i: left * weight[i] / total for i in open_}
             break
-        target |= {i: most_copies * rows[i][1] for i in full}
-        left -= sum(target[i] for i in full)
+        amount -= sum(given[i] for i in full)
         open_ -= full
-    return [(name, size, float(target[i])) for i, (name, size) in enumerate(rows)]
+    return given
+
+
+def sampling_plan(
+    sizes: list[tuple[str | None, int, int]], weights: tuple[float, ...], share: float, most_copies: int, length_power: float
+) -> list[tuple[str | None, int, int, float, int, float, float]]:
+    """(source, length class, source size, target, certain copies, words to sample, chance) from
+    (source, length class, words).
+
+    Sources' weights repeat in order of code points, null last.  Class k holds
+    documents of 2^(k-1) to 2^k - 1 words, whose chances are in proportion to
+    2^(k * length_power) up to 1, so that the expected words are those to sample.
+    """
+    classes: dict[str | None, list[tuple[int, int]]] = {}
+    for source, k, words in sizes:
+        classes.setdefault(source, []).append((k, int(words)))
+    names = sorted(classes, key=lambda s: (s is None, s or ""))
+    totals = [sum(n for _, n in classes[s]) for s in names]
+    targets = shared_out(share * sum(totals), [weights[i % len(weights)] for i in range(len(names))], [most_copies * n for n in totals])
+    plan = []
+    for source, total, target in zip(names, totals, targets, strict=True):
+        whole = int(target // total) if total else 0
+        words = [n for _, n in classes[source]]
+        sampled = shared_out(target - whole * total, [n * 2.0 ** (k * length_power) for k, n in classes[source]], words)
+        plan += [(source, k, total, target, whole, target - whole * total, x / n if n else 0.0) for (k, n), x in zip(classes[source], sampled, strict=True)]
+    return plan
 
 
 def uniform(key: Column, seed: int) -> Column:
@@ -54,8 +72,12 @@ def sample_copies(
     share: float = 1.5,
     most_copies: int = 2,
     seed: int = 7,
+    length_power: float = 0.25,
 ) -> DataFrame:
-    """(id, size, source_size, target, copies): how often the mix takes each document.
+    """(id, size, source_size, target, chance, copies): how often the mix takes each document.
+
+    ``chance`` is that of one copy beyond the certain ones.  It grows with the
+    document's length to the ``length_power``; 0 gives all documents of a source the same.
 
     Null texts have size 0; documents without words are never taken.  A null
     source is a source of its own.  The same ids, sizes and seed give the same
@@ -63,6 +85,7 @@ def sample_copies(
 
     Ranks are summed in 4,096 steps for each source, so that only the one step in
     which the target is reached is put in order: no task sorts a whole source.
+    The number of sources is taken to be small enough for the driver.
     """
     sized = materialize(
         docs.select(
@@ -71,18 +94,19 @@ def sample_copies(
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ).dropDuplicates(["id"])
     )
-    spark = docs.sparkSession
-    plan = source_targets(sized.groupBy("source").agg(F.sum("size")), weights, share, most_copies)
-    rows = [(s, n, t, int(t // n) if n else 0, t - n * int(t // n) if n else 0.0) for s, n, t in plan]
-    targets = spark.createDataFrame(rows, "s string, source_size long, target double, whole int, rest double")
-    planned = sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    length = F.length(F.bin("size"))
+    plan = sampling_plan(sized.groupBy("source", length).agg(F.sum("size")).collect(), weights, share, most_copies, length_power)
+    targets = docs.sparkSession.createDataFrame(
+        plan, "s string, length int, source_size long, target double, whole int, rest double, chance double"
+    )
+    planned = sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("s")) & (length == F.col("length"))).drop("s", "length")
 
-    chance = F.col("rest") / F.col("source_size")
     u = uniform(F.col("id"), seed)
-    ranked = planned.withColumn("rank", F.when(F.col("rest") > 0, (u / (1 - u)) / (chance / (1 - chance))))
-    # Ranks have no upper end; this maps them to steps evenly, since u is even.
-    step = F.floor(u * 4096).cast("int")
-    ranked = ranked.withColumn("step", step)
+    odds = (u / (1 - u)) / (F.col("chance") / (1 - F.col("chance")))
+    rank = F.when(F.col("chance") >= 1, 0.0).when(F.col("chance") > 0, odds)
+    # Ranks have no upper end; their share of one more than themselves has.
+    step = F.floor(F.col("rank") / (1 + F.col("rank")) * 4096).cast("int")
+    ranked = planned.withColumn("rank", rank).withColumn("step", step)
     before = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
         ranked.where("rank is not null")
@@ -91,34 +115,37 @@ def sample_copies(
         .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
         .where("before <= rest and before + words > rest")
     )
-    cut = materialize(steps.groupBy("source").agg(F.min_by(F.struct("step", "before"), "step").alias("c")).select(F.col("source").alias("s"), "c.*"))
-    ranked = ranked.join(F.broadcast(cut.withColumnRenamed("step", "cut")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+    cut = steps.groupBy("source").agg(F.min_by(F.struct("step", "before"), "step").alias("c")).select(F.col("source").alias("s"), F.col("c.step").alias("cut"), "c.before")
     order = Window.partitionBy("source").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, 0)
-    at_cut = ranked.where("step = cut and rank is not null").withColumn("upto", F.col("before") + F.sum("size").over(order))
-    last = at_cut.where("upto <= rest").select("source", "id", "upto")
-    drawn = last.select(F.col("id").alias("drawn"))
-    reached = (
-        ranked.where("cut is not null")
-        .groupBy("source")
-        .agg(F.first("before").alias("before"), F.first("rest").alias("rest"))
-        .join(last.groupBy(F.col("source").alias("s")).agg(F.max("upto").alias("upto")), F.col("source").eqNullSafe(F.col("s")), "left")
-        .select(F.col("source").alias("s"), (F.col("rest") - F.coalesce("upto", "before")).alias("gap"))
+    at_cut = (
+        ranked.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("s")) & (F.col("step") == F.col("cut")))
+        .where("rank is not null")
+        .withColumn("upto", F.col("before") + F.sum("size").over(order))
+    )
+    # The first document that no longer fits ends the draw.
+    fits = F.col("upto") <= F.col("rest")
+    ends = materialize(
+        at_cut.groupBy(F.col("source").alias("s"))
+        .agg(
+            F.min(F.col("rest") - F.greatest("before", F.when(fits, F.col("upto")))).alias("gap"),
+            F.min(F.when(~fits, F.struct("upto", "rank", "id", (F.col("upto") - F.col("rest")).alias("excess")))).alias("next"),
+        )
     )
-    ranked = ranked.join(drawn, F.col("id") == F.col("drawn"), "left")
-    again = F.when(F.col("rank").isNull(), 0).when(F.col("cut").isNull() | (F.col("step") < F.col("cut")) | F.col("drawn").isNotNull(), 1)
-    ranked = ranked.withColumn("again", F.coalesce(again, F.lit(0)))
-    miss = F.abs(F.col("gap") - F.col("size"))
+    place = F.struct("rank", "id")
+    drawn = F.col("rank").isNotNull() & (F.col("next").isNull() | (place < F.struct("next.rank", "next.id")))
+    ranked = ranked.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("s")), "left").withColumn("drawn", drawn)
+    # One more document closes the gap, or that first one comes in for one already drawn.
+    miss = F.abs(F.when(F.col("drawn"), F.col("next.excess")).otherwise(F.col("gap")) - F.col("size"))
     closing = (
-        ranked.where("again = 0 and size > 0 and rank is not null")
-        .join(F.broadcast(reached), F.col("source").eqNullSafe(F.col("s")))
-        .where(miss < F.col("gap"))
+        ranked.where((F.col("chance") > 0) & (F.col("chance") < 1) & (F.col("size") > 0) & (miss < F.col("gap")))
         .groupBy("source")
-        .agg(F.min_by("id", F.struct(miss, "rank", "id")).alias("closing"))
-        .select("closing")
+        .agg(F.min(F.struct(miss.alias("miss"), "rank", "id", "drawn", F.col("next.id").alias("other"))).alias("c"))
+        .select(F.explode(F.when(F.col("c.drawn"), F.array("c.id", "c.other")).otherwise(F.array("c.id"))).alias("changed"))
     )
-    chosen = ranked.join(F.broadcast(closing), F.col("id") == F.col("closing"), "left")
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.greatest("again", F.col("closing").isNotNull().cast("int"))).otherwise(0)
-    return chosen.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"))
+    chosen = ranked.join(F.broadcast(closing), F.col("id") == F.col("changed"), "left")
+    again = (F.col("drawn") != F.col("changed").isNotNull()).cast("int")
+    copies = F.when(F.col("size") > 0, F.col("whole") + again).otherwise(0)
+    return chosen.select(F.col("id").alias(id_col), "size", "source_size", "target", "chance", copies.cast("int").alias("copies"))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
