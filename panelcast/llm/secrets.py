@@ -1,8 +1,8 @@
 """Secret scans: credentials in texts, told apart by how widely they are copied.
 
-Every candidate is looked up in the whole corpus: a string that many owners
-have is an example out of some manual, while one that few owners have and that
-looks random is likely to open something.  Only hashes of candidates leave the
+Every candidate is looked up in the whole corpus: a string that many owners or
+many repositories have is an example out of some manual, while one that few have
+and that looks random is likely to open something.  Only hashes of candidates leave the
 tasks that read the texts.
 """
 
@@ -63,7 +63,7 @@ def find_candidates(text: str, least_bits: float) -> list[tuple[str, int, int, b
 
 
 def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, least_bits: float) -> DataFrame:
-    """(id, owner, found): one row per document, without its text."""
+    """(id, owner, content, found): one row per document, with a hash in place of its text."""
     kind = pa.list_(
         pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("hash", pa.binary()), ("random", pa.bool_())])
     )
@@ -71,21 +71,21 @@ def secret_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: st
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(names, x, strict=True)) for x in find_candidates(t or "", least_bits)] for t in batch[2].to_pylist()]
-            yield pa.record_batch([batch[0], batch[1], pa.array(found, kind)], names=["id", "owner", "found"])
+            found = [[dict(zip(names, x, strict=True)) for x in find_candidates(t or "", least_bits)] for t in batch[3].to_pylist()]
+            yield pa.record_batch([batch[0], batch[1], batch[2], pa.array(found, kind)], names=["id", "owner", "content", "found"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"), text_col)
-    return rows.mapInArrow(scan, f"id {docs.schema[id_col].dataType.simpleString()}, owner string, found {FOUND}")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"), F.xxhash64(text_col).alias("content"), text_col)
+    return rows.mapInArrow(scan, f"id {docs.schema[id_col].dataType.simpleString()}, owner string, content long, found {FOUND}")
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
     """(hash, owners, repositories): in how many each credential occurs.
 
-    Rows are summed by owner first, so a credential that a third of all
-    documents copy reaches its task as one row per owner.  A null owner counts
-    as one owner.
+    Documents of one owner with the same text are copies of one repository.  Rows
+    are summed by owner first, so a credential that a third of all documents copy
+    reaches its task as one row per owner.  A null owner counts as one owner.
     """
-    seen = candidates.select("owner", F.explode(F.array_distinct("found.hash")).alias("hash"))
+    seen = candidates.select("owner", "content", F.explode(F.array_distinct("found.hash")).alias("hash")).distinct()
     by_owner = seen.groupBy("hash", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
 
@@ -96,13 +96,16 @@ def scan_secrets(
     text_col: str = "text",
     owner_col: str = "source",
     max_owners: int = 2,
+    max_repositories: int = 20,
     least_bits: float = 3.0,
 ) -> DataFrame:
     """One row per document: its spans and how many look live or copied.
 
     A document is one repository of its owner.  A credential is live-looking if
-    at most ``max_owners`` owners have it, it has ``least_bits`` bits of entropy
-    a character and no placeholder words.  Spans of assignments, access keys and
+    at most ``max_owners`` owners have it in at most ``max_repositories``
+    repositories, it has ``least_bits`` bits of entropy a character and no
+    placeholder words.  ``most_owners`` and ``most_repositories`` tell how widely
+    the document's most copied credential is spread, 0 without any.  Spans of assignments, access keys and
     long hexadecimal strings are always reported; key-like strings and private
     keys only where they are live-looking.
 
@@ -113,11 +116,13 @@ def scan_secrets(
     candidates = materialize(secret_candidates(docs, id_col, text_col, owner_col, least_bits))
     each = candidates.where(F.size("found") > 0).select("id", F.posexplode("found").alias("at", "c")).select("id", "at", "c.*")
     judged = salted_join(each, ownership(candidates), ["hash"], "id")
-    live = F.col("random") & (F.col("owners") <= max_owners)
-    judged = judged.withColumn("live", live)
+    copied = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
+    judged = judged.withColumn("copied", copied).withColumn("live", F.col("random") & ~F.col("copied"))
     per_doc = judged.groupBy("id").agg(
         F.count_if("live").alias("n_live"),
-        F.count_if(F.col("owners") > max_owners).alias("n_copied"),
+        F.count_if("copied").alias("n_copied"),
+        F.max("owners").alias("most_owners"),
+        F.max("repositories").alias("most_repositories"),
         F.collect_set(F.when(~F.col("live"), F.col("at"))).alias("weak"),
     )
     base = F.filter("found", lambda c: c["kind"].isin(*BASE_KINDS))
@@ -136,6 +141,8 @@ def scan_secrets(
         F.when(F.size("found") > 0, listed(kept)).otherwise("").alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+        F.coalesce("most_owners", F.lit(0)).alias("most_owners"),
+        F.coalesce("most_repositories", F.lit(0)).alias("most_repositories"),
     )
 
 
