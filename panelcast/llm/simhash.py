@@ -4,10 +4,11 @@ A document's fingerprint has a bit set where most of its shingles' hashes have
 it, so similar texts differ in few bits.  To find all fingerprints within a
 distance, each is mapped to the bit counts of its two-bit segments.  The
 Manhattan distance of two such vectors is never above the number of differing
-bits.  With ``max_bits`` = 4, the vector is cut into five parts: a Manhattan
-distance of 4 leaves at least one part equal, so fingerprints that link share a
-cell of that part's grid.  Within cells, total bit counts that are too far apart
-are skipped, and the rest is compared bit by bit.
+bits.  With ``max_bits`` = 4, the vector is cut into seven parts: a Manhattan
+distance of 4 leaves at least three parts equal, so fingerprints that link share
+a cell of the grid of those three.  Each fingerprint has 35 such cells, and random
+ones meet in few: about 5 of 100,000 pairs.  Within cells, total bit counts that are
+too far apart are skipped, and the rest is compared bit by bit.
 
 Equal fingerprints are one from the start, and a cell returns links that join
 its groups rather than all pairs.  Large cells are dealt as pairs of blocks.
@@ -16,6 +17,7 @@ its groups rather than all pairs.  Large cells are dealt as pairs of blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import LOWER, materialize, one_row_per_id, read_documents, salted_join, utf8
 
 SEED = 42
+#: Parts of the bit counts that a cell holds.
+SHARED = 3
 
 
 def fingerprint(raw: bytes, shingle: int) -> int:
@@ -58,16 +62,20 @@ def simhashes(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> Data
     return rows.mapInArrow(scan, f"id {docs.schema[id_col].dataType.simpleString()}, fp long")
 
 
-def grid_cells(fp: Column, parts: int) -> Column:
-    """(part, counts): the bit counts of each part's two-bit segments, two bits a count."""
+def grid_cells(fp: Column, max_bits: int) -> list[Column]:
+    """(grid, counts): the bit counts of two-bit segments, two bits a count, in any
+    ``SHARED`` of the parts.  Fingerprints within ``max_bits`` have an equal cell."""
     low = F.lit(0x5555555555555555)
     one, other = fp.bitwiseAND(low), F.shiftrightunsigned(fp, 1).bitwiseAND(low)
     counts = F.shiftleft(one.bitwiseAND(other), 1).bitwiseOR(one.bitwiseXOR(other))  # a pair of bits holds its own count
+    parts = max_bits + SHARED
     bounds = [2 * round(32 * i / parts) for i in range(parts + 1)]
     cells = []
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-        cells.append(F.struct(F.lit(i).alias("part"), F.shiftrightunsigned(counts, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("counts")))
-    return F.array(*cells)
+    for i, chosen in enumerate(combinations(range(parts), SHARED)):
+        mask = sum((1 << bounds[p + 1]) - (1 << bounds[p]) for p in chosen)
+        signed = mask - (1 << 64) if mask >> 63 else mask
+        cells.append(F.struct(F.lit(i).alias("grid"), counts.bitwiseAND(F.lit(signed).cast("long")).alias("counts")))
+    return cells
 
 
 def joining_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -104,26 +112,28 @@ def joining_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tu
 def linked_fingerprints(fps: DataFrame, max_bits: int, block: int = 4096) -> DataFrame:
     """(a, b): links between distinct fingerprints that connect the same groups as all pairs
     within ``max_bits`` would.  No task holds more than two blocks of a cell."""
-    cells = fps.select("fp", F.explode(grid_cells(F.col("fp"), max_bits + 1)).alias("c")).select("fp", "c.*")
-    sizes = cells.groupBy("part", "counts").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    cells = cells.join(sizes.where("blocks > 1"), ["part", "counts"], "left").na.fill(1, ["blocks"])
+    grids = grid_cells(F.col("fp"), max_bits)
+    cells = fps.select("fp", F.explode(F.array(*grids)).alias("c")).select("fp", "c.*")
+    sizes = cells.groupBy("grid", "counts").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    cells = cells.join(sizes.where("blocks > 1"), ["grid", "counts"], "left").na.fill(1, ["blocks"])
     own = F.pmod(F.xxhash64("fp"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
-    dealt = cells.select("fp", "part", "counts", own.alias("own"), F.explode(pairs).alias("p")).select("fp", "part", "counts", "own", "p.*")
+    dealt = cells.select("fp", "grid", "counts", own.alias("own"), F.explode(pairs).alias("p")).select("fp", "grid", "counts", "own", "p.*")
 
     # A bucket holds many small cells, since calling Python for each would cost more than comparing.
-    buckets = max(1, fps.count() * (max_bits + 1) // (8 * block))
-    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("part", "counts", "i", "j"), F.lit(buckets)))
+    buckets = max(1, fps.count() * len(grids) // (32 * block))
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("grid", "counts", "i", "j"), F.lit(buckets)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows[["part", "counts", "i", "j"]].to_numpy()
+        keys = rows[["grid", "counts", "i", "j"]].to_numpy()
         order = np.lexsort(keys.T)
-        cuts = np.flatnonzero((keys[order][1:] != keys[order][:-1]).any(axis=1)) + 1
+        starts = np.flatnonzero(np.r_[True, (keys[order][1:] != keys[order][:-1]).any(axis=1)])
+        ends = np.r_[starts[1:], len(order)]
         fp, first, second = rows.fp.to_numpy(), (rows.own == rows.i).to_numpy(), (rows.own == rows.j).to_numpy()
         links = []
-        for cell in np.split(order, cuts):
-            if len(cell) > 1:
-                links += joining_links(fp[cell][first[cell]], fp[cell][second[cell]], max_bits)
+        for at in np.flatnonzero(ends - starts > 1):
+            cell = order[starts[at] : ends[at]]
+            links += joining_links(fp[cell][first[cell]], fp[cell][second[cell]], max_bits)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("bucket").applyInPandas(compare, "a long, b long")
