@@ -77,6 +77,16 @@ def shannon_distance(counts: np.ndarray, references: np.ndarray) -> float:
     return float(np.sqrt(np.clip((left + right) / 2, 0, 1)).min())
 
 
+def most_common(counts: DataFrame, most: int, parts: int = 64) -> DataFrame:
+    """The first ``most`` words of every group, equal counts by word.  Words are ranked in ``parts`` by
+    their hash first, so that the task that ranks a group gets ``parts * most`` of them at most."""
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    for keys in (["grp", part], ["grp"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "word"))
+        counts = counts.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return counts
+
+
 def language_references(docs: DataFrame, text_col: str, lang_col: str, common_words: int) -> DataFrame:
     """(grp, kind, item, n): class counts and the most common words of every language,
     over all labelled documents.  Equal counts are ordered by word."""
@@ -103,8 +113,7 @@ def language_references(docs: DataFrame, text_col: str, lang_col: str, common_wo
         .select("grp", F.lit("class").alias("kind"), F.col("item").cast("binary").alias("item"), "n")
     )
     counts = count_words(labelled, text_col, lang_col, LOWER)
-    first = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("rank", first).where(F.col("rank") <= common_words)
+    top = most_common(counts, common_words)
     total = counts.groupBy("grp").agg(F.sum("n").alias("n"))
     return by_class.unionByName(top.select("grp", F.lit("word").alias("kind"), F.col("word").alias("item"), "n")).unionByName(
         total.select("grp", F.lit("total").alias("kind"), F.lit(b"").alias("item"), "n")
