@@ -164,10 +164,10 @@ def repeated_lines(
     A line goes if the same line, or one within ``max_edits`` edits, occurs in a
     document with a smaller id or further up in the same one.  Spaces around lines
     don't count.  Lines of fewer than ``min_chars`` characters always stay.  Null
-    texts have no lines.  Rows that share an id are taken as equal, and are one
+    texts have no lines, and a row all the same.  Rows that share an id are taken as equal, and are one
     document.  Lines are told apart by a 64-bit hash.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(F.split(text_col, "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
     long_enough = F.char_length("line") >= max(min_chars, max_edits + 1)
     occurrences = lines.select("id", "at", F.when(long_enough, F.xxhash64("line")).alias("h"))
@@ -179,7 +179,8 @@ def repeated_lines(
     facts = facts.where("times > 1 or later is not null")
     judged = salted_join(occurrences, facts, ["h"], "id")
     goes = F.col("later").isNotNull() | (F.col("first").isNotNull() & (F.struct("id", "at") != F.col("first")))
-    flags = judged.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", F.coalesce(goes, F.lit(False)).alias("goes")))).alias("f"))
+    flag = F.when(F.col("at").isNotNull(), F.struct("at", F.coalesce(goes, F.lit(False)).alias("goes")))
+    flags = judged.groupBy("id").agg(F.sort_array(F.collect_set(flag)).alias("f"))
     return flags.select(F.col("id").alias(id_col), F.size("f").alias("n_lines"), F.col("f.goes").alias("removed"))
 
 
