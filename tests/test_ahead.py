@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.boosted import fit_forecaster
 from panelcast.operators.features import build_features, model_inputs
+from panelcast.operators.tree_arrays import tree_arrays
 from panelcast.plans.ahead import recursive_forecast
 from panelcast.plans.common import TRIPS_JOB
 from tests.test_backtest import seasonal
@@ -60,3 +62,23 @@ def test_recursive_forecast_matches_step_by_step(spark):
         for k, p in preds.items():
             assert got[(k, ts)] == pytest.approx(p, abs=1e-9)
             history[k].append(p)
+
+
+def test_a_longer_forecast_takes_no_more_jobs(spark):
+    panel = seasonal(spark, 3).localCheckpoint()
+    model = fit_forecaster(build_features(panel), model_inputs(), TINY)
+    jobs = {}
+    for horizon in (1, 48):
+        spark.sparkContext.setJobGroup(f"ahead-{horizon}", "forecast ahead")
+        assert len(recursive_forecast(panel, model, END, horizon).collect()) == 3 * horizon
+        jobs[horizon] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ahead-{horizon}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[48] <= jobs[1]
+
+
+def test_tree_arrays_predict_as_the_model_does(spark):
+    feats = build_features(seasonal(spark, 4)).localCheckpoint()
+    model = fit_forecaster(feats, model_inputs(), TINY.with_(trees=12, max_depth=6))
+    rows = model.transform(feats).select("features", "raw_prediction").collect()
+    found = tree_arrays(model).predict(np.array([r.features.toArray() for r in rows]))
+    assert found == pytest.approx([r.raw_prediction for r in rows], abs=1e-9)
