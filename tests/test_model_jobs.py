@@ -67,6 +67,13 @@ def test_rolling_origins_score_one_week_each(spark, folder):
         assert row.baseline_mae == pytest.approx(mae)
 
 
+def test_rolling_origins_share_one_feature_table(spark, folder, monkeypatch):
+    build, built = common.features, []
+    monkeypatch.setattr(common, "features", lambda *args: built.append(args) or build(*args))
+    rows = backtest.gbt_rolling_origin_backtest(spark, folder, ["2025-01-15 00:00:00", "2025-01-16 00:00:00"]).collect()
+    assert len(rows) == 2 and len(built) == 1
+
+
 def test_predictions_feed_worst_zones_and_totals(spark, folder):
     found = backtest.backtest_predictions(spark, folder)
     assert found.columns == ["bucket_ts", "series_id", "demand", "baseline_prediction", "model_prediction"]
