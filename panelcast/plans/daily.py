@@ -19,7 +19,6 @@ from panelcast.operators.boosted import fit_forecaster
 from panelcast.operators.features import build_features
 from panelcast.operators.panel import densify
 from panelcast.operators.received import counts_by_arrival
-from panelcast.plans import common
 from panelcast.plans.ahead import forecast_from, last_season
 from panelcast.plans.backtest import load_model, save_model, spread
 from panelcast.plans.common import TRIPS_JOB, ForecastJob, materialize
@@ -39,6 +38,12 @@ def known_panel(counts: DataFrame, at, start) -> DataFrame:
     return densify(known.groupBy("series_id", "bucket_ts").agg(F.sum("n").alias("demand")), start, at)
 
 
+def issue_counts(spark: SparkSession, data_dir: str, issues: Sequence, job: ForecastJob = TRIPS_JOB) -> DataFrame:
+    """All events counted by the first of ``issues`` that knows them, in one scan."""
+    events = read_raw(spark, data_dir, job.table, [job.rules.ts_col, job.rules.key_col, job.arrival_col])
+    return materialize(counts_by_arrival(events, job.rules, job.arrival_col, [parse_bound(i) for i in issues]))
+
+
 def fitted_once(spark: SparkSession, counts: DataFrame, at, path: str, job: ForecastJob) -> PipelineModel:
     """The stored model, fitted on the features known at ``at`` if there is none yet."""
     if store.latest_commit(spark, path) is None:
@@ -52,19 +57,26 @@ def fitted_once(spark: SparkSession, counts: DataFrame, at, path: str, job: Fore
 
 
 def issue_forecasts(
-    spark: SparkSession, data_dir: str, issues: Sequence, out: str, horizon: int = 24, job: ForecastJob = TRIPS_JOB
+    spark: SparkSession,
+    data_dir: str,
+    issues: Sequence,
+    out: str,
+    horizon: int = 24,
+    job: ForecastJob = TRIPS_JOB,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """(issued_ts, bucket_ts, series_id, baseline_prediction, model_prediction) of all ``issues``.
 
     A live job calls this each midnight with one more issue.  Only issues that aren't
     stored yet are forecast, all in the same steps, and each is stored on its own.
+    ``counts`` are the ``issue_counts`` of these issues, if the caller has them.
     """
     times = sorted(parse_bound(i) for i in issues)
     path = f"{out}/forecasts"
     missing = [t for t in times if store.latest_commit(spark, path, tag=str(t)) is None]
     if missing:
-        events = read_raw(spark, data_dir, job.table, [job.rules.ts_col, job.rules.key_col, job.arrival_col])
-        counts = materialize(counts_by_arrival(events, job.rules, job.arrival_col))
+        if counts is None:
+            counts = issue_counts(spark, data_dir, times, job)
         model = fitted_once(spark, counts, times[0], f"{out}/forecaster", job)
         states = [last_season(known_panel(counts, t, job.rules.start), t, job.season) for t in missing]
         state = states[0]
@@ -84,10 +96,15 @@ def issue_forecasts(
 
 
 def daily_forecast_cycle(spark: SparkSession, data_dir: str, first=FIRST_ISSUE, days: int = 7, job: ForecastJob = TRIPS_JOB) -> DataFrame:
-    """Each midnight's forecasts of every zone's next 24 hours, beside the demand that came."""
+    """Each midnight's forecasts of every zone's next 24 hours, beside the demand that came.
+
+    What was known at each midnight and the final demand come from the same counts.
+    """
     issues = [parse_bound(first) + dt.timedelta(days=i) for i in range(days)]
-    forecasts = issue_forecasts(spark, data_dir, issues, job_dir(spark, "daily_forecast_cycle", data_dir), job=job)
-    actual = common.panel(spark, data_dir, job).where(F.col("bucket_ts") >= ntz(issues[0]))
+    counts = issue_counts(spark, data_dir, issues, job)
+    forecasts = issue_forecasts(spark, data_dir, issues, job_dir(spark, "daily_forecast_cycle", data_dir), job=job, counts=counts)
+    final = counts.groupBy("series_id", "bucket_ts").agg(F.sum("n").alias("demand"))
+    actual = densify(final, job.rules.start, job.rules.end).where(F.col("bucket_ts") >= ntz(issues[0]))
     return forecasts.join(actual, ["series_id", "bucket_ts"], "left").select(
         "issued_ts", "bucket_ts", "series_id", "demand", "baseline_prediction", "model_prediction"
     )

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from panelcast.plans import daily
+from panelcast.plans import common, daily
 from panelcast.plans.common import TRIPS_JOB
 from panelcast.sources.tables import TRIPS
 
@@ -71,3 +71,21 @@ def test_cycle_sets_forecasts_against_final_demand(spark):
     assert found.columns == ["issued_ts", "bucket_ts", "series_id", "demand", "baseline_prediction", "model_prediction"]
     demand = {(r.series_id, r.bucket_ts): r.demand for r in found.collect()}
     assert demand[1, MIDNIGHT + HOUR] == 2 and demand[2, MIDNIGHT + HOUR] == 2 and len(demand) == 48 + 72
+
+
+def test_events_are_read_once_and_counted_by_the_issues_that_know_them(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="daily-test-")
+    hour = MIDNIGHT - 30 * HOUR
+    arrivals = [hour + i * HOUR for i in range(90)]  # one event of the same hour arrives in each of 90 hours
+    store_trips(spark, folder, regular_trips() + [trip(hour, 5, at) for at in arrivals])
+    reads, read_raw = [], daily.read_raw
+    monkeypatch.setattr(daily, "read_raw", lambda *a: reads.append(a) or read_raw(*a))
+    monkeypatch.setattr(common, "read_raw", lambda *a: reads.append(a) or read_raw(*a))
+
+    counts = daily.issue_counts(spark, folder, [MIDNIGHT, MIDNIGHT + 24 * HOUR], SMALL)
+    found = {r.known_ts: r.n for r in counts.where("series_id = 5").collect()}
+    assert found == {MIDNIGHT: 30, MIDNIGHT + 24 * HOUR: 24, None: 36}
+
+    reads.clear()
+    cycle = daily.daily_forecast_cycle(spark, folder, days=2, job=SMALL)
+    assert cycle.where("series_id = 5").count() == 48 and len(reads) == 1
